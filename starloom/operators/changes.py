@@ -73,21 +73,23 @@ def assign_keys(
     """Number rows `after + 1, after + 2, ...` in ascending `order_by` order.
 
     `order_by` must be unique per row. The result equals a global
-    ``row_number()`` over `order_by` but never gathers the table in one task:
-    rows are range-partitioned on the ordering, materialised so partition ids
-    are fixed, counted per partition (one small row per partition reaches the
-    driver-free offset table), and numbered within each partition plus the
-    running offset of the partitions before it. Keys do not depend on how the
-    input was partitioned.
+    ``row_number()`` over `order_by` without gathering the table in one task:
+    rows are range-partitioned on the ordering and numbered within their range
+    partition, and the numbered rows are written once to a work table so the
+    partition of every row is fixed. Each partition then adds the row count of
+    the partitions before it (an offset table with one row per partition,
+    broadcast). Keys do not depend on how the input was partitioned, and the
+    result is a scan of the work table, cheap to join many times.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = materialize(
-        df.repartitionByRange(n, *ordering).withColumn("__part", F.spark_partition_id()),
+    ranged = df.repartitionByRange(n, *ordering).withColumn("__part", F.spark_partition_id())
+    numbered = materialize(
+        ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*ordering))),
         "keyed",
     )
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    counts = numbered.groupBy("__part").agg(F.max("__rn").alias("__rows"))
     offsets = counts.select(
         "__part",
         F.coalesce(
@@ -95,12 +97,9 @@ def assign_keys(
             F.lit(0),
         ).alias("__offset"),
     )
-    numbered = ranged.join(F.broadcast(offsets), "__part").withColumn(
-        key,
-        (F.lit(int(after)).cast("bigint") + F.col("__offset")
-         + F.row_number().over(Window.partitionBy("__part").orderBy(*ordering))).cast("bigint"),
-    )
-    return numbered.drop("__part", "__offset")
+    out = numbered.join(F.broadcast(offsets), "__part").withColumn(
+        key, (F.lit(int(after)) + F.col("__offset") + F.col("__rn")).cast("bigint"))
+    return out.drop("__part", "__offset", "__rn")
 
 
 def current_max(df: DataFrame, key: str) -> int:

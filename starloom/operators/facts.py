@@ -7,8 +7,10 @@ keys for surrogate keys of dimension members; lines that match no member are
 dropped (and counted by the foreign-key check).
 
 Plan shape: the line and header extracts are both hash-partitioned on tid, so
-the line-to-header join needs no further exchange; product, customer, store
-and calendar sides are joined by broadcast when their size allows it.
+the line-to-header join needs no further exchange. Dimension sides carry no
+hints: they are stored tables whose measured size decides the join, broadcast
+under `spark.sql.autoBroadcastJoinThreshold` (also re-decided at run time by
+adaptive execution) and a sort-merge join with skew splitting beyond it.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from starloom import params
 from starloom.functions.scalar import date_lit, member_type, money
 from starloom.operators.extract import first_delivery, rented_groups, sold_groups
-from starloom.session import sized_broadcast
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
@@ -117,7 +118,7 @@ def resolve_keys(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DE
     prod = _current(dims.product).select(
         "product_id", F.col("product_type").alias("__ptype"), "product_key",
         *[c for c in carry if c in PRODUCT_ATTRS])
-    fact = resolve_keys_without_product(lines, dims, carry).join(sized_broadcast(prod), ["product_id", "__ptype"])
+    fact = resolve_keys_without_product(lines, dims, carry).join(prod, ["product_id", "__ptype"])
     return fact.select(*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key", *carry)
 
 
@@ -170,7 +171,8 @@ def resolve_keys_without_product(lines: DataFrame, dims: Dims, carry: tuple[str,
                                         *[c for c in carry if c in ("store_zip", "region_id", "region_name")])
     cust = _current(dims.customer).select("customer_id", "customer_key",
                                           *[c for c in carry if c in ("customer_zip", "customer_name")])
+    # The calendar has exactly `calendar_days` rows, a bound fixed by parameter.
     return (lines.withColumn("__ptype", member_type("revenue_type"))
-            .join(sized_broadcast(cal), "tdate")
-            .join(sized_broadcast(store), "store_id")
-            .join(sized_broadcast(cust), "customer_id"))
+            .join(F.broadcast(cal), "tdate")
+            .join(store, "store_id")
+            .join(cust, "customer_id"))

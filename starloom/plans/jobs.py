@@ -25,23 +25,23 @@ def product_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).product
+    return Star.shared(spark, root).product
 
 
 def store_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).store
+    return Star.shared(spark, root).store
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).customer
+    return Star.shared(spark, root).customer
 
 
 def category_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).category
+    return Star.shared(spark, root).category
 
 
 def product_price(spark: SparkSession, root: str) -> DataFrame:
-    star = Star(spark, root)
+    star = Star.shared(spark, root)
     return dim.product_price(star.src, star.product)
 
 
@@ -60,43 +60,43 @@ def weekly_rental_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).lines
+    return Star.shared(spark, root).lines
 
 
 def core_fact(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).fact()
+    return Star.shared(spark, root).fact()
 
 
 # Roll-ups -----------------------------------------------------------------------
 
 def category_aggregate_fact(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_fact(Star(spark, root).fact(("category_id",)))
+    return snap.category_fact(Star.shared(spark, root).fact(("category_id",)))
 
 
 def category_revenue_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_fact(Star(spark, root).fact(("category_id",)), by_type=True)
+    return snap.category_fact(Star.shared(spark, root).fact(("category_id",)), by_type=True)
 
 
 def daily_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snap.store_snapshot(Star(spark, root).fact())
+    return snap.store_snapshot(Star.shared(spark, root).fact())
 
 
 def daily_store_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    return snap.store_line_counts(Star(spark, root).fact())
+    return snap.store_line_counts(Star.shared(spark, root).fact())
 
 
 def category_store_day(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_metrics(Star(spark, root).fact(("category_name",)))
+    return snap.category_metrics(Star.shared(spark, root).fact(("category_name",)))
 
 
 def expensive_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return snap.expensive_transactions(Star(spark, root).fact())
+    return snap.expensive_transactions(Star.shared(spark, root).fact())
 
 
 def local_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return snap.local_revenue(Star(spark, root).fact(("customer_zip", "store_zip")))
+    return snap.local_revenue(Star.shared(spark, root).fact(("customer_zip", "store_zip")))
 
 
 def full_daily_snapshot_frame(spark: SparkSession, root: str) -> DataFrame:
     """The flagship snapshot as a lazy DataFrame (no write)."""
-    return snap.full_snapshot(Star(spark, root).fact(("category_name", "customer_zip", "store_zip")))
+    return snap.full_snapshot(Star.shared(spark, root).fact(("category_name", "customer_zip", "store_zip")))

@@ -23,10 +23,22 @@ class Star:
     table derived from this object refers to the same keys.
     """
 
+    _shared: dict[tuple[int, str], "Star"] = {}
+
     def __init__(self, spark: SparkSession, root: str | None = None, sources: Sources | None = None):
         self.spark = spark
         self.src = sources if sources is not None else Sources(spark, root)
 
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Star":
+        """One star per source folder and session, so jobs over the same folder
+        reuse the stored, keyed dimensions instead of keying them again. Source
+        folders are treated as immutable snapshots for the session's lifetime."""
+        k = (id(spark), root)
+        if k not in cls._shared:
+            cls._shared[k] = cls(spark, root)
+        return cls._shared[k]
+
     @cached_property
     def calendar(self) -> DataFrame:
         return dim.calendar(self.spark, params.CALENDAR_START, params.CALENDAR_DAYS)

@@ -20,6 +20,9 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read source table `name` from folder `root` with its declared schema.
 
@@ -28,12 +31,13 @@ def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -
     """
     declared = SOURCE_SCHEMAS[name]
     path = source_path(root, name)
-    if check:
+    if check and (path, name) not in _CHECKED:
         found = spark.read.parquet(path).schema
         if _shape(found) != _shape(declared):
             raise SchemaMismatch(
                 f"{path}: expected {_shape(declared)}, found {_shape(found)}"
             )
+        _CHECKED.add((path, name))
     return spark.read.schema(declared).parquet(path)
 
 
