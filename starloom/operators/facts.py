@@ -47,24 +47,33 @@ def sales_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
     )
 
 
-def rental_lines(src: Sources, codes: tuple[str, ...] = (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY),
-                 headers: DataFrame | None = None, rental_units: int = 0) -> DataFrame:
-    """Revenue of every rented (tid, product, code) for the exact rental `codes`:
-    duration times the daily rate for 'D', the weekly rate for 'W'."""
+def rental_groups_priced(src: Sources,
+                         codes: tuple[str, ...] = (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY),
+                         headers: DataFrame | None = None) -> DataFrame:
+    """Rented (tid, product, code) groups with header, summed duration and revenue:
+    duration times the daily rate for 'D', the weekly rate for 'W'. Groups
+    without a header, a rental product or a rate are dropped."""
     hdr = first_delivery(src["rentaltransaction"]) if headers is None else headers
     rates = src["rentalproducts"].select("productid", "productpricedaily", "productpriceweekly")
     lines = rented_groups(src["rentvia"], codes).join(_header_cols(hdr), "tid").join(rates, "productid")
     daily = F.col("rentaltype") == F.lit(params.RENTAL_CODE_DAILY)
     rate = F.when(daily, F.col("productpricedaily")).otherwise(F.col("productpriceweekly"))
     return lines.where(rate.isNotNull()).select(
-        "tid", F.col("productid").alias("product_id"),
+        "tid", F.col("productid").alias("product_id"), "rentaltype", "duration",
         F.when(daily, F.lit(params.RENTAL_DAILY)).otherwise(F.lit(params.RENTAL_WEEKLY)).alias("revenue_type"),
         "customer_id", "store_id", "tdate",
-        F.lit(rental_units).cast("int").alias("units_sold"),
         money(F.col("duration") * rate).alias("revenue"),
     )
 
 
+def rental_lines(src: Sources, codes: tuple[str, ...] = (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY),
+                 headers: DataFrame | None = None, rental_units: int = 0) -> DataFrame:
+    """Revenue lines of rentals for the exact rental `codes`; rentals count
+    `rental_units` units."""
+    groups = rental_groups_priced(src, codes, headers)
+    return groups.withColumn("units_sold", F.lit(rental_units).cast("int")).select(*REVENUE_LINE_COLUMNS)
+
+
 def daily_rental_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
     return rental_lines(src, (params.RENTAL_CODE_DAILY,), headers)
 

@@ -24,7 +24,7 @@ CHECKPOINT_BEFORE = _dt.datetime(2015, 1, 1)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return hist.product_history(Star.shared(spark, root).src)
+    return Star.shared(spark, root).history
 
 
 def product_history_replay(spark: SparkSession, root: str) -> DataFrame:

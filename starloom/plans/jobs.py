@@ -4,17 +4,25 @@ the warehouse conventions in `starloom.params`."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.scalar import money
+from starloom import params
+from starloom.operators import audit, estimates, facts, history, reports
 from starloom.operators import dimensions as dim
-from starloom.operators import facts
 from starloom.operators import snapshots as snap
+from starloom.operators.changes import assign_keys
+from starloom.operators.extract import first_delivery, sold_groups
 from starloom.plans.star import Star
+from starloom.session import fresh_path
+from starloom.sources.layers import STAGING, Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
+FIRST_LOAD_AS_OF = _dt.datetime(2013, 1, 1)
+
 FACT_COLUMNS = (*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key")
 
 
@@ -100,3 +108,95 @@ def local_revenue(spark: SparkSession, root: str) -> DataFrame:
 def full_daily_snapshot_frame(spark: SparkSession, root: str) -> DataFrame:
     """The flagship snapshot as a lazy DataFrame (no write)."""
     return snap.full_snapshot(Star.shared(spark, root).fact(("category_name", "customer_zip", "store_zip")))
+
+
+# Reports ------------------------------------------------------------------------
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    star = Star.shared(spark, root)
+    return reports.monthly_category_revenue(star.fact(("category_id", "month_year")), star.category)
+
+
+def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_region_month(
+        Star.shared(spark, root).fact(("region_id", "region_name", "month_year")))
+
+
+def top_stores_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return reports.top_stores_by_month(Star.shared(spark, root).fact(("month_year",)), k)
+
+
+def top_products_by_category(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return reports.top_products_by_category(Star.shared(spark, root).fact(("category_id",)), k)
+
+
+def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_lifetime(Star.shared(spark, root).fact())
+
+
+def rental_product_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rental_utilization(facts.rental_groups_priced(Sources(spark, root)))
+
+
+def new_product_first_sales(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    lines = sold_groups(src["soldvia"]).join(first_delivery(src["salestransaction"]), "tid")
+    return reports.first_sales_of_new_products(src["product"], src["product_update"], lines)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    sales_hdr = first_delivery(src["salestransaction"])
+    rental_hdr = first_delivery(src["rentaltransaction"])
+    return reports.late_arrivals(
+        {params.TYPE_SALES: sales_hdr, params.TYPE_RENTAL: rental_hdr},
+        {params.TYPE_SALES: facts.sales_lines(src, sales_hdr),
+         params.TYPE_RENTAL: facts.rental_lines(src, headers=rental_hdr)})
+
+
+# Estimates ----------------------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct(Star.shared(spark, root).fact(("month_year",)),
+                                     ["store_id", "month_year"], "customer_id", "approx_customers")
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_quantiles(Star.shared(spark, root).fact(("category_id",)), "category_id", "revenue",
+                                      [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.heavy_hitters(Sources(spark, root)["soldvia"], "productid", 0.01)
+
+
+# Keys and audit columns -----------------------------------------------------------
+
+def assign_surrogate_keys(spark: SparkSession, root: str, after: int = 1000) -> DataFrame:
+    """Keys for customers that are new to a dimension whose largest key is
+    `after`; customers whose id ends in '0' stand for rows already present."""
+    shopper = Sources(spark, root)["shopper"]
+    new = shopper.where(~F.col("customerid").endswith("0")).select(F.col("customerid").alias("customer_id"))
+    return assign_keys(new, "customer_key", ["customer_id"], after=after)
+
+
+def init_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    staged = audit.init_audit(Star.shared(spark, root).customer, FIRST_LOAD_AS_OF)
+    return staged.select("customer_id", "loaded", "loaded_at", "status")
+
+
+def publish_table(spark: SparkSession, root: str) -> DataFrame:
+    """The store dimension staged with audit columns, published twice to a
+    warehouse layer; returns the warehouse table."""
+    wh = Warehouse(spark, fresh_path(spark, "publish"))
+    staged = wh.save(audit.init_audit(Star.shared(spark, root).store, FIRST_LOAD_AS_OF), STAGING, "dim_store")
+    for _ in range(2):
+        out = audit.publish(wh, STAGING, "dim_store")
+    return out
+
+
+def core_fact_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Core fact whose product key is the version valid on the line's date."""
+    star = Star.shared(spark, root)
+    versions = facts.product_versions(history.key_versions(star.history, star.product), star.product)
+    return facts.resolve_keys_point_in_time(star.lines, star.dims, versions)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import params
 from starloom.operators import dimensions as dim
 from starloom.operators.facts import Dims, resolve_keys, revenue_lines
+from starloom.operators.history import product_history
+from starloom.session import materialize
 from starloom.sources.reader import Sources
 
 # Member attributes the roll-ups need, carried through the key lookup.
@@ -59,6 +61,11 @@ class Star:
     def category(self) -> DataFrame:
         return dim.category_dimension(self.product)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Type 2 history of sale products, stored once per star."""
+        return materialize(product_history(self.src), "product-history")
+
     @cached_property
     def dims(self) -> Dims:
         return Dims(self.calendar, self.store, self.customer, self.product)
