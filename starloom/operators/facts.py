@@ -126,7 +126,8 @@ def resolve_keys(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DE
     """
     prod = _current(dims.product).select(
         "product_id", F.col("product_type").alias("__ptype"), "product_key",
-        *[c for c in carry if c in PRODUCT_ATTRS])
+        *[c for c in carry if c in PRODUCT_ATTRS],
+        *([F.col("valid_from").alias("product_version_from")] if "product_version_from" in carry else []))
     fact = resolve_keys_without_product(lines, dims, carry).join(prod, ["product_id", "__ptype"])
     return fact.select(*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key", *carry)
 
@@ -143,7 +144,8 @@ def product_versions(history: DataFrame, product_dim: DataFrame) -> DataFrame:
 def resolve_keys_point_in_time(lines: DataFrame, dims: Dims, versions: DataFrame,
                                carry: tuple[str, ...] = CARRY_DEFAULT,
                                calendar_start: _dt.date = params.CALENDAR_START,
-                               calendar_days: int = params.CALENDAR_DAYS) -> DataFrame:
+                               calendar_days: int = params.CALENDAR_DAYS,
+                               version_date: str = "tdate") -> DataFrame:
     """Core fact whose product key is the version valid on the line's date.
 
     A line matches the version of its product (id and type) with
@@ -151,7 +153,8 @@ def resolve_keys_point_in_time(lines: DataFrame, dims: Dims, versions: DataFrame
     the first version. The range lookup is an equi-join on (product, type, year)
     against versions spread over the calendar years they cover, then a range
     filter, so a line meets only the few versions of its own year rather than
-    every version of its product.
+    every version of its product. `version_date` names the date column that
+    picks the version (the line's own date by default).
     """
     start = date_lit(calendar_start)
     end = date_lit(params.calendar_end(calendar_start, calendar_days))
@@ -165,11 +168,11 @@ def resolve_keys_point_in_time(lines: DataFrame, dims: Dims, versions: DataFrame
     v = v.select("product_id", F.col("product_type").alias("__ptype"), "__year", "__from", "__until",
                  "product_key", F.col("valid_from").alias("product_version_from"), *attrs)
     base = resolve_keys_without_product(lines, dims, carry)
-    fact = (base.withColumn("__year", F.year("tdate"))
+    fact = (base.withColumn("__year", F.year(version_date))
             .join(v, ["product_id", "__ptype", "__year"])
-            .where(F.col("tdate").between(F.col("__from"), F.col("__until"))))
+            .where(F.col(version_date).between(F.col("__from"), F.col("__until"))))
     return fact.select(*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key",
-                       "product_version_from", *carry)
+                       "product_version_from", *[c for c in carry if c != "product_version_from"])
 
 
 def resolve_keys_without_product(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.operators.changes import assign_keys
 from starloom.operators.extract import first_delivery, sold_groups
 from starloom.plans.star import Star
 from starloom.session import fresh_path
-from starloom.sources.layers import STAGING, Warehouse
+from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
@@ -200,3 +200,12 @@ def core_fact_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     star = Star.shared(spark, root)
     versions = facts.product_versions(history.key_versions(star.history, star.product), star.product)
     return facts.resolve_keys_point_in_time(star.lines, star.dims, versions)
+
+
+def full_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship snapshot, written to a warehouse folder partitioned by month
+    and returned as read back."""
+    df = full_daily_snapshot_frame(spark, root).withColumn("month_year", F.date_format("tdate", "yyyyMM"))
+    path = f"{fresh_path(spark, 'warehouse')}/{WAREHOUSE}/snapshot_daily_store"
+    df.write.partitionBy("month_year").parquet(path)
+    return spark.read.parquet(path).select(*snap.SNAPSHOT_COLUMNS)

@@ -66,6 +66,14 @@ class Star:
         """Type 2 history of sale products, stored once per star."""
         return materialize(product_history(self.src), "product-history")
 
+    def dimension_tables(self) -> dict[str, DataFrame]:
+        """The first-load dimensions under their warehouse table names."""
+        return {
+            "dim_calendar": self.calendar, "dim_store": self.store, "dim_customer": self.customer,
+            "dim_product": self.product, "dim_category": self.category,
+            "product_price": dim.product_price(self.src, self.product),
+        }
+
     @cached_property
     def dims(self) -> Dims:
         return Dims(self.calendar, self.store, self.customer, self.product)
