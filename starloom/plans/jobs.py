@@ -13,7 +13,7 @@ from starloom import params
 from starloom.operators import audit, estimates, facts, history, reports
 from starloom.operators import dimensions as dim
 from starloom.operators import snapshots as snap
-from starloom.operators.changes import assign_keys
+from starloom.operators.changes import assign_keys, update_from
 from starloom.operators.extract import first_delivery, sold_groups
 from starloom.plans.star import Star
 from starloom.session import fresh_path
@@ -209,3 +209,23 @@ def full_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = f"{fresh_path(spark, 'warehouse')}/{WAREHOUSE}/snapshot_daily_store"
     df.write.partitionBy("month_year").parquet(path)
     return spark.read.parquet(path).select(*snap.SNAPSHOT_COLUMNS)
+
+
+def snapshot_patch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three metrics into a staged base snapshot (no zero fill: a
+    store-day without qualifying rows keeps a null), then copy them into the
+    warehouse snapshot by store and day."""
+    fact = Star.shared(spark, root).fact(("category_name", "customer_zip", "store_zip"))
+    wh = Warehouse(spark, fresh_path(spark, "snapshot-patch"))
+    metric_types = {"category_units": "bigint", "category_revenue": "decimal(18,2)",
+                    "local_revenue": "decimal(18,2)", "expensive_transactions": "bigint"}
+    base = snap.store_snapshot(fact).withColumns({c: F.lit(None).cast(t) for c, t in metric_types.items()})
+    staged = wh.save(base, STAGING, "snapshot_daily_store")
+    wh.save(base, WAREHOUSE, "snapshot_daily_store")
+    keys = list(snap.STORE_DAY)
+    for metrics in (snap.category_metrics(fact), snap.local_revenue(fact), snap.expensive_transactions(fact)):
+        cols = [c for c in metrics.columns if c not in keys]
+        staged = wh.save(update_from(staged, metrics, keys, cols), STAGING, "snapshot_daily_store")
+    target = wh.read(WAREHOUSE, "snapshot_daily_store")
+    published = update_from(target, staged.select(*keys, *metric_types), keys, list(metric_types))
+    return wh.save(published, WAREHOUSE, "snapshot_daily_store").select(*snap.SNAPSHOT_COLUMNS)

@@ -73,9 +73,13 @@ def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
 
 
 def assert_matches_reference(df, name: str, con) -> None:
+    assert_rows_equal_sql(df, reference_sql(name), con, name)
+
+
+def assert_rows_equal_sql(df, sql: str, con, name: str) -> None:
     columns = df.columns
     got = rows_of_spark(df)
-    want = rows_of_sql(con, reference_sql(name), columns)
+    want = rows_of_sql(con, sql, columns)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
     if got != want:
         missing = [r for r in want if r not in set(got)][:5]
