@@ -28,7 +28,7 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, out: str,
     est = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("__est"))
     small = est.where(F.col("__est") < exact_below).select(*keys)
     exact = (df.join(small, list(keys), "left_semi").where(F.col(value).isNotNull())
-             .groupBy(*keys, value).agg().groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact")))
+             .select(*keys, value).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact")))
     return est.join(exact, list(keys), "left").select(
         *keys, F.coalesce(F.col("__exact"), F.when(F.col("__est") < exact_below, F.lit(0)),
                           F.col("__est")).cast("double").alias(out))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import params
@@ -32,12 +32,11 @@ def first_delivery(headers: DataFrame, visible_before: _dt.datetime | None = Non
     """
     if visible_before is not None:
         headers = headers.where(F.col("entered_at") < F.lit(visible_before).cast("timestamp_ntz"))
-    order = [F.col("entered_at").asc(), F.col("customerid").asc_nulls_first(),
-             F.col("storeid").asc_nulls_first(), F.col("tdate").asc_nulls_first()]
-    w = Window.partitionBy("tid").orderBy(*order)
-    return (headers.repartition(_partitions(headers), "tid")
-            .withColumn("__rn", F.row_number().over(w))
-            .where("__rn = 1").drop("__rn"))
+    # A grouped minimum of (entered_at, rest) combines map-side, so a receipt
+    # delivered very many times never gathers its copies in one task.
+    first = F.min(F.struct("entered_at", "customerid", "storeid", "tdate")).alias("__first")
+    return headers.groupBy("tid").agg(first).select(
+        "tid", *[F.col(f"__first.{c}").alias(c) for c in ("customerid", "storeid", "tdate", "entered_at")])
 
 
 def sold_groups(soldvia: DataFrame) -> DataFrame:
