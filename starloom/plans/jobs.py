@@ -229,3 +229,26 @@ def snapshot_patch_metrics(spark: SparkSession, root: str) -> DataFrame:
     target = wh.read(WAREHOUSE, "snapshot_daily_store")
     published = update_from(target, staged.select(*keys, *metric_types), keys, list(metric_types))
     return wh.save(published, WAREHOUSE, "snapshot_daily_store").select(*snap.SNAPSHOT_COLUMNS)
+
+
+# Relational building blocks over the source tables ------------------------------
+
+def sorted_month_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct `yyyyMM` labels of the calendar, ascending."""
+    return dim.month_labels(Star.shared(spark, root).calendar)
+
+
+def receipt_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids on sales or rental receipts, each once (a set union)."""
+    src = Sources(spark, root)
+    ids = lambda t: src[t].select(F.col("customerid").alias("customer_id"))
+    return ids("salestransaction").union(ids("rentaltransaction")).distinct()
+
+
+def unknown_products_not_in(spark: SparkSession, root: str) -> DataFrame:
+    """Change-log product ids absent from the product master, with SQL NOT IN
+    semantics: a null id in the master would reject every row."""
+    src = Sources(spark, root)
+    return spark.sql(
+        "SELECT DISTINCT productid FROM {log} WHERE productid NOT IN (SELECT productid FROM {master})",
+        log=src["product_update"], master=src["product"])
