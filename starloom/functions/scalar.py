@@ -47,7 +47,9 @@ def date_lit(d: _dt.date) -> Column:
 
 
 def ts_lit(t: _dt.datetime) -> Column:
-    return F.lit(t).cast("timestamp_ntz")
+    """A timestamp without time zone, parsed from its wall-clock text so the
+    session and process time zones play no part."""
+    return F.to_timestamp_ntz(F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def differs(left: Sequence[Column], right: Sequence[Column]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import params
+from starloom.functions.scalar import ts_lit
 from starloom.sources.layers import WAREHOUSE, Warehouse
 
 AUDIT_COLUMNS = ("loaded", "loaded_at")
@@ -23,14 +24,14 @@ def init_audit(df: DataFrame, as_of: _dt.datetime, backdate_days: int = params.L
     `as_of`, and as current members."""
     stamped = df.withColumns({
         "loaded": F.lit(True),
-        "loaded_at": (F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(backdate_days))),
+        "loaded_at": (ts_lit(as_of) - F.make_dt_interval(F.lit(backdate_days))),
     })
     return stamped.withColumn("status", F.lit(params.STATUS_CURRENT))
 
 
 def stage(df: DataFrame, loaded_at: _dt.datetime, loaded: bool = False) -> DataFrame:
     """Rows to stage: flagged unloaded (by default) with the run time."""
-    return df.withColumns({"loaded": F.lit(loaded), "loaded_at": F.lit(loaded_at).cast("timestamp_ntz")})
+    return df.withColumns({"loaded": F.lit(loaded), "loaded_at": ts_lit(loaded_at)})
 
 
 def without_audit(df: DataFrame, renames: Mapping[str, str] | None = None,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import params
+from starloom.functions.scalar import ts_lit
 
 
 def _partitions(df: DataFrame) -> int:
@@ -31,7 +32,7 @@ def first_delivery(headers: DataFrame, visible_before: _dt.datetime | None = Non
     the remaining columns break them so the choice is deterministic.
     """
     if visible_before is not None:
-        headers = headers.where(F.col("entered_at") < F.lit(visible_before).cast("timestamp_ntz"))
+        headers = headers.where(F.col("entered_at") < ts_lit(visible_before))
     # A grouped minimum of (entered_at, rest) combines map-side, so a receipt
     # delivered very many times never gathers its copies in one task.
     first = F.min(F.struct("entered_at", "customerid", "storeid", "tdate")).alias("__first")

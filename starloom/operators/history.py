@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom import params
-from starloom.functions.scalar import date_lit, differs
+from starloom.functions.scalar import date_lit, differs, ts_lit
 from starloom.operators.changes import assign_keys, current_max
 from starloom.operators.dimensions import flatten_products
 from starloom.sources.reader import Sources
@@ -45,7 +45,7 @@ def log_rows(updates: DataFrame, visible_before: _dt.datetime | None = None) ->
     """The change log with exact repeats once (optionally only rows changed before a moment)."""
     log = updates
     if visible_before is not None:
-        log = log.where(F.col("changed_at") < F.lit(visible_before).cast("timestamp_ntz"))
+        log = log.where(F.col("changed_at") < ts_lit(visible_before))
     return log.dropDuplicates()
 
 

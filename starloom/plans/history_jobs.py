@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import params
-from starloom.functions.scalar import date_lit
+from starloom.functions.scalar import date_lit, ts_lit
 from starloom.operators import history as hist
 from starloom.operators.changes import upsert
 from starloom.plans.star import Star
@@ -146,6 +146,6 @@ def product_changes_since_checkpoint(spark: SparkSession, root: str,
     """Change-log rows after the log position reached by changes dated before
     `before`; late-logged rows (older changed_at, higher change_id) are kept."""
     log = Sources(spark, root)["product_update"]
-    mark = log.where(F.col("changed_at") < F.lit(before).cast("timestamp_ntz")) \
+    mark = log.where(F.col("changed_at") < ts_lit(before)) \
         .agg(F.coalesce(F.max("change_id"), F.lit(-1)))
     return log.where(F.col("change_id") > mark.scalar()).dropDuplicates()

@@ -21,9 +21,11 @@ def test_keys_do_not_depend_on_partitioning(spark):
     assert [a[c] for c in sorted(a)] == sorted(a.values())
 
 
-def test_core_fact_plan_stays_in_the_jvm(spark):
+def test_core_fact_plan_stays_in_the_jvm(spark, capsys):
     fact = Star.shared(spark, scale_dir("sf0.001")).fact(("category_name", "customer_zip", "store_zip"))
-    plan = fact._jdf.queryExecution().executedPlan().toString()
+    fact.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
 
