@@ -182,20 +182,22 @@ def select_kinds(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def layer_counts(layers: Layers, lines: DataFrame) -> DataFrame:
-    """Labelled row counts across layers, with the lines the key lookup rejected."""
-    staged = layers.staged_fact()
-    published = layers.warehouse_fact()
-    counts = checks.row_counts([
+    """Labelled row counts across layers, with the lines the key lookup
+    rejected. The counts are stored first, so the rejects come from them
+    instead of computing the revenue lines a second time."""
+    counts = layers.wh.save(checks.row_counts([
         ("source", "revenue_lines", lines),
-        ("staging", "fact_revenue", staged),
-        ("warehouse", "fact_revenue", published),
+        ("staging", "fact_revenue", layers.staged_fact()),
+        ("warehouse", "fact_revenue", layers.warehouse_fact()),
         ("staging", "dim_product", layers.wh.read(STAGING, "dim_product")),
         ("warehouse", "dim_product", layers.wh.read(WAREHOUSE, "dim_product")),
-    ])
-    rejects = lines.agg(F.count(F.lit(1))).scalar() - published.agg(F.count(F.lit(1))).scalar()
-    return counts.unionByName(layers.spark.range(1).select(
-        F.lit("rejects").alias("layer"), F.lit("revenue_lines").alias("table_name"),
-        rejects.cast("bigint").alias("num_rows")))
+    ]), "checks", "row_counts_by_layer")
+    pick = lambda layer, table: F.sum(F.when((F.col("layer") == layer) & (F.col("table_name") == table),
+                                             F.col("num_rows")))
+    rejects = counts.agg((pick("source", "revenue_lines") - pick("warehouse", "fact_revenue"))
+                         .cast("bigint").alias("num_rows")).select(
+        F.lit("rejects").alias("layer"), F.lit("revenue_lines").alias("table_name"), "num_rows")
+    return counts.unionByName(rejects)
 
 
 # Incremental fact loads -------------------------------------------------------------
