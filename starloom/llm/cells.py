@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import materialize
 
+# Groups up to this size are compared pair by pair, many groups at a time.
+SMALL_GROUP = 32
+
 
 def split_cells(rows: DataFrame, cell: str, most: int) -> DataFrame:
     """Deal the rows of every cell into blocks, so that each pair of rows of a
@@ -32,6 +36,24 @@ def split_cells(rows: DataFrame, cell: str, most: int) -> DataFrame:
     return dealt.withColumn("block", F.explode(blocks)).drop("parts")
 
 
+def pairs_in_groups(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows within groups of adjacent rows, for many small groups at
+    once: rows next to each other first, then those two apart, and so on."""
+    rows = np.repeat(starts, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ends = np.repeat(starts + sizes, sizes)
+    for step in range(1, int(sizes.max(initial=0))):
+        inside = rows + step < ends
+        rows, ends = rows[inside], ends[inside]
+        yield rows, rows + step
+
+
+def group_bounds(frame: pd.DataFrame, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """First row and size of each group of a frame sorted by `keys`."""
+    values = frame[keys].to_numpy()
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(frame)), bool), (values[1:] != values[:-1]).any(axis=1)]))
+    return starts, np.diff(np.append(starts, len(frame)))
+
+
 def spanning_links(n: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same rows 0..n-1 as all links would, n-1 at most.
 

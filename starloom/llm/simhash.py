@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import whole_groups
-from starloom.llm.cells import spanning_links, split_cells
+from starloom.llm.cells import SMALL_GROUP, group_bounds, pairs_in_groups, spanning_links, split_cells
 from starloom.llm.components import connected_components
 from starloom.session import materialize
 
@@ -28,8 +28,6 @@ SEGMENTS = 32
 LOW_BITS = 0x5555555555555555
 # Fingerprints compared in one block of a grid cell.
 MOST_IN_BLOCK = 40_000
-# Cells up to this size are compared pair by pair, many cells at a time.
-SMALL_CELL = 32
 
 
 def simhash(text: bytes | None, shingle: int = 4) -> int:
@@ -148,23 +146,18 @@ def _links_in_cells(frame: pd.DataFrame, most_bits: int) -> pd.DataFrame:
         close = np.bitwise_count(counts[i] ^ counts[j]) <= most_bits
         return close & (np.bitwise_count(bits[i] ^ bits[j]) <= most_bits)
 
-    keys = frame[["cell", "block"]].to_numpy()
-    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-    sizes = np.diff(np.append(starts, len(frame)))
+    starts, sizes = group_bounds(frame, ["cell", "block"])
+    small = sizes <= SMALL_GROUP
     tails, heads = [], []
-    small = sizes <= SMALL_CELL
-    ends = np.repeat(starts + sizes, sizes)
-    rows = np.flatnonzero(np.repeat(small, sizes))
-    for step in range(1, SMALL_CELL):
-        rows = rows[rows + step < ends[rows]]
-        linked = rows[near(rows, rows + step)]
-        tails.append(linked)
-        heads.append(linked + step)
+    for i, j in pairs_in_groups(starts[small], sizes[small]):
+        linked = near(i, j)
+        tails.append(i[linked])
+        heads.append(j[linked])
     for start, size in zip(starts[~small], sizes[~small]):
         a, b = spanning_links(int(size), lambda i, j: near(start + i[:, None], start + j[None, :]))
         tails.append(start + a)
         heads.append(start + b)
-    a, b = (bits[np.concatenate(x)].view(np.int64) for x in (tails, heads))
+    a, b = (bits[np.concatenate([*x, np.empty(0, int)])].view(np.int64) for x in (tails, heads))
     return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import whole_groups
-from starloom.llm.cells import spanning_links, split_cells
+from starloom.llm.cells import SMALL_GROUP, group_bounds, pairs_in_groups, spanning_links, split_cells
 from starloom.llm.components import connected_components
 from starloom.session import materialize
 
@@ -103,20 +103,20 @@ def _links_in_buckets(nodes: DataFrame, least_cosine: float) -> DataFrame:
 
     keys = ["cell", "block", "size", "table"]
 
-    def buckets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for size, same in frame.groupby(frame["vector"].map(len)):
-                codes = bucket_hash(size)(unit_rows(same["vector"]))
-                for table in range(TABLES):
-                    yield same[["node", "copies", "vector"]].assign(size=size, table=table, bucket=codes[:, table])
+    @F.pandas_udf("array<long>")
+    def buckets(vectors: pd.Series) -> pd.Series:
+        codes = pd.Series(index=vectors.index, dtype=object)
+        for size, same in vectors.groupby(vectors.map(len)):
+            codes[same.index] = list(bucket_hash(size)(unit_rows(same)))
+        return codes
 
     def link(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, keys):
             for size, same in frame[frame.duplicated(keys, keep=False)].groupby("size"):
                 yield _links_in_frame(same, keys, bucket_hash(size), least_cosine)
 
-    kind = dict(nodes.dtypes)["vector"]
-    dealt = nodes.mapInPandas(buckets, f"node long, copies long, vector {kind}, size int, table int, bucket long")
+    coded = materialize(nodes.select("node", "copies", "vector", buckets("vector").alias("buckets")), "vector-buckets")
+    dealt = coded.select("node", "copies", "vector", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     cells = dealt.withColumn("cell", F.xxhash64("size", "table", "bucket")).drop("bucket")
     blocks = split_cells(cells, "cell", MOST_IN_BLOCK)
     return (
@@ -129,28 +129,45 @@ def _links_in_buckets(nodes: DataFrame, least_cosine: float) -> DataFrame:
 
 def _links_in_frame(frame: pd.DataFrame, keys: list[str], hashed: BucketHash, least_cosine: float) -> pd.DataFrame:
     """The links within each group of a frame sorted by `keys`."""
-    all_units = unit_rows(frame["vector"])
-    all_codes = hashed(all_units)
-    places = frame[keys].to_numpy()
-    starts = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
-    columns = [frame[name].to_numpy() for name in ("node", "copies", "part")]
-    found = []
-    for start, stop, table in zip(starts, np.append(starts[1:], len(frame)), frame["table"].to_numpy()[starts]):
-        units, codes = all_units[start:stop], all_codes[start:stop, :table]
-        node, copies, part = (column[start:stop] for column in columns)
-        across = part.min() != part.max()
-        links, linked = np.zeros(len(node), np.int64), False
-        for at in range(0, len(node), 256):
-            i, j = np.nonzero(units[at : at + 256] @ units.T >= least_cosine)
-            i += at
-            real = i != j
-            linked |= real.any()
-            real &= ~across | (part[i] != part[j])
-            i, j = i[real], j[real]
-            first = ~(codes[i] == codes[j]).any(axis=1)
-            np.add.at(links, i[first], copies[j[first]])
+    units = unit_rows(frame["vector"])
+    codes = hashed(units)
+    node, copies, part, table = (frame[name].to_numpy() for name in ("node", "copies", "part", "table"))
+    starts, sizes = group_bounds(frame, keys)
+    small = sizes <= SMALL_GROUP
+    # Where two parts of a large cell meet, only pairs across them count.
+    two_parts = np.repeat(np.minimum.reduceat(part, starts) != np.maximum.reduceat(part, starts), sizes)
+    links = np.zeros(len(frame), np.int64)
+    tails, heads = [np.empty(0, int)], [np.empty(0, int)]
+
+    def count(i: np.ndarray, j: np.ndarray) -> None:
+        """Add links i-j to both ends, unless the pair meets in an earlier table or another block."""
+        own = ~two_parts[i] | (part[i] != part[j])
+        own &= ~((codes[i] == codes[j]) & (np.arange(TABLES) < table[i][:, None])).any(axis=1)
+        np.add.at(links, i[own], copies[j[own]])
+        np.add.at(links, j[own], copies[i[own]])
+
+    for i, j in pairs_in_groups(starts[small], sizes[small]):
+        linked = np.einsum("ij,ij->i", units[i], units[j]) >= least_cosine
+        count(i[linked], j[linked])
+        tails.append(i[linked])
+        heads.append(j[linked])
+    for start, stop in zip(starts[~small], (starts + sizes)[~small]):
+        own, linked = units[start:stop], False
+        for at in range(0, len(own), 256):
+            i, j = np.nonzero(own[at : at + 256] @ own[at:].T >= least_cosine)
+            i, j = i[i < j] + at + start, j[i < j] + at + start
+            linked |= len(i) > 0
+            count(i, j)
         if linked:
-            a, b = spanning_links(len(node), lambda i, j: units[i] @ units[j].T >= least_cosine)
-            found += [(node, node, links), (node[a], node[b], np.zeros(len(a), np.int64))]
-    columns = [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, np.int64)] * 3
-    return pd.DataFrame(dict(zip(("node", "other", "links"), columns)))
+            a, b = spanning_links(len(own), lambda i, j: own[i] @ own[j].T >= least_cosine)
+            tails.append(start + a)
+            heads.append(start + b)
+    found = links > 0
+    tails, heads = np.concatenate(tails), np.concatenate(heads)
+    return pd.DataFrame(
+        {
+            "node": np.concatenate([node[found], node[tails]]),
+            "other": np.concatenate([node[found], node[heads]]),
+            "links": np.concatenate([links[found], np.zeros(len(tails), np.int64)]),
+        }
+    )
