@@ -5,6 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """`texts`, whose session from now on hands rows to Python in batches of about
+    8 MB. By default a batch is counted in rows, and long texts make it large.
+    A limit that the session has already is kept."""
+    if texts.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(BATCH_BYTES, str(8 << 20))
+    return texts
 
 
 def slices_by_bytes(texts: Sequence[bytes], limit: int) -> Iterator[slice]:

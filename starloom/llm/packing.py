@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.batches import slices_by_bytes
+from starloom.llm.batches import in_small_batches, slices_by_bytes
 from starloom.llm.word_tokens import word_tokenizer
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 
 class SumOfSquaresPacker:
@@ -80,7 +80,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
                     }
                 )
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = dict(texts.dtypes)["id"]
     return texts.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids binary")
 

@@ -8,7 +8,6 @@ factors computed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
+
 # Classes of bytes that are counted: each group of characters is one class.
 # Lower-case letters and all other bytes are the rest.
 BYTE_CLASSES = (
@@ -99,8 +100,7 @@ def fit(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: s
         label_col: str = "quality") -> QuadraticDiscriminant:
     """Learn from the rows of `texts` that `labels` marks 0 or 1, all of them.
 
-    Tasks reduce their rows to class moments, which Spark adds up, so what
-    reaches the driver has a fixed size. Rows with a null id or label are left
+    Spark adds up the moments of each class, so only two rows reach the driver. Rows with a null id or label are left
     out; an id labelled or delivered several times counts each time.
     """
 
@@ -108,29 +108,21 @@ def fit(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: s
     def measure(column: pd.Series) -> pd.Series:
         return pd.Series([statistics(text) for text in column])
 
-    def moments(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for label, rows in frame.groupby("label"):
-                x = np.stack(rows["measured"])
-                flat = np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
-                yield pd.DataFrame({"label": label, "place": np.arange(len(flat)), "total": flat})
-
     marked = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
-    measured = texts.select(F.col(id_col).alias("id"), measure(F.col(text_col).cast("binary")).alias("measured"))
-    sums = (
-        measured.join(marked, "id").select("label", "measured")
-        .mapInPandas(moments, "label int, place int, total double")
-        .groupBy("label", "place").agg(F.sum("total").alias("total"))
-    )
+    measured = in_small_batches(texts).select(F.col(id_col).alias("id"), measure(F.col(text_col).cast("binary")).alias("measured"))
     size = N_STATISTICS
-    table = np.zeros((2, 1 + size + size * size))
-    for label, place, total in sums.collect():
-        table[label, place] = total
-    return QuadraticDiscriminant.from_moments(
-        table[:, 0], table[:, 1 : 1 + size], table[:, 1 + size :].reshape(2, size, size)
-    )
+    x = [F.col("measured")[i] for i in range(size)]
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    moments = [F.count("*"), *(F.sum(value) for value in x), *(F.sum(x[i] * x[j]) for i, j in pairs)]
+    rows = measured.join(marked, "id").groupBy("label").agg(*(m.alias(f"m{i}") for i, m in enumerate(moments))).collect()
+    counts, sums, squares = np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))
+    for label, count, *totals in rows:
+        counts[label], sums[label] = count, totals[:size]
+        for (i, j), total in zip(pairs, totals[size:]):
+            squares[label, i, j] = squares[label, j, i] = total
+    return QuadraticDiscriminant.from_moments(counts, sums, squares)
 
 
 def quality_score(model: QuadraticDiscriminant, text: Column) -> Column:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import whole_groups
+from starloom.llm.batches import in_small_batches, whole_groups
 from starloom.llm.cells import SMALL_GROUP, group_bounds, pairs_in_groups, spanning_links, split_cells
 from starloom.llm.components import connected_components
 from starloom.session import materialize
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(text, shingle) for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("id"), of_texts(F.col(text_col).cast("binary")).alias("fingerprint"))
+    return in_small_batches(docs).select(F.col(id_col).alias("id"), of_texts(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
 def near_components(marked: DataFrame, most_bits: int = 4) -> DataFrame:

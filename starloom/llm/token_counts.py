@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import in_small_batches
+
 WORD_END = "</w>"
 # Splits a word as the tokenizer file's own pattern does; white space is gone by then.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
@@ -135,4 +137,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         counter = text_counter(tokenizer_path)
         return pd.Series([counter(text) for text in texts], dtype="int64")
 
-    return docs.select(id_col, count(F.col(text_col).cast("binary")).alias("n_tokens"))
+    return in_small_batches(docs).select(id_col, count(F.col(text_col).cast("binary")).alias("n_tokens"))

@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import slices_by_bytes
+from starloom.llm.batches import in_small_batches, slices_by_bytes
 from starloom.llm.word_tokens import word_tokenizer
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 # For each control byte, which bytes of its four little-endian ranks are stored.
 STORED = np.arange(4) <= ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3)[:, :, None]
 
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     counts as empty; null ids come first; rows that share an id are all kept.
     The tokenizer must be fit for WordTokenizer.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rank_table(texts, tokenizer_path, end_id).write.parquet(f"{folder}/ranks")
     ranks = docs.sparkSession.read.parquet(f"{folder}/ranks").toPandas()  # one row per token of the vocabulary at most
     rank_of = np.zeros(ranks["token_id"].max() + 1 if len(ranks) else 1, np.uint32)

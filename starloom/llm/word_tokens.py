@@ -8,8 +8,10 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct words remembered in one Python worker before it starts anew: about 150 MB.
-MOST_WORDS = 500_000
+# Distinct words remembered in one Python worker before it starts anew: about 60 MB.
+MOST_WORDS = 300_000
+# New words encoded at once.
+LOT = 4_096
 
 
 class WordTokenizer:
@@ -38,7 +40,7 @@ class WordTokenizer:
         n_words = np.fromiter(map(len, words), np.int64, len(words))
         numbers = list(map(self.number_of.get, chain.from_iterable(words)))
         if None in numbers:
-            self._learn({word for text in words for word in text if word not in self.number_of})
+            self._learn(list({word for text in words for word in text if word not in self.number_of}))
             numbers = list(map(self.number_of.get, chain.from_iterable(words)))
         numbers = np.array(numbers, np.int64)
         starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
@@ -47,13 +49,18 @@ class WordTokenizer:
         text_ends = np.concatenate([[0], ends])[np.cumsum(n_words)]
         return self.ids[places], np.diff(text_ends, prepend=0)
 
-    def _learn(self, words: set[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words, in small lots, as encodings take far more room than ids."""
+        ids, ends = [self.ids], [self.ends]
+        for at in range(0, len(words), LOT):
+            lot = words[at : at + LOT]
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in lot], add_special_tokens=False)
+            found = [encoding.ids for encoding in encoded]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            ids.append(np.fromiter(chain.from_iterable(found), self.id_type, lengths.sum()))
+            ends.append(ends[-1][-1] + np.cumsum(lengths))
         self.number_of.update(zip(words, range(len(self.number_of), len(self.number_of) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), self.id_type, lengths.sum())])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
 
 
 @lru_cache(maxsize=1)
