@@ -1,8 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use mergeable HLL sketches (one fixed-size sketch per group,
-combined map-side), with an exact recount for groups whose estimate is small,
-where the sketch's relative error would matter most. Quantiles use Spark's
+Distinct counts use mergeable theta sketches (one sketch of bounded size per
+group, combined map-side), which are exact until they are full. Quantiles use Spark's
 Greenwald-Khanna summaries. Heavy hitters use the frequency of every product,
 counted with partial aggregation.
 """
@@ -18,20 +17,11 @@ from starloom.sources.schemas import MONEY
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                    lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct `value` count per group of `keys`.
-
-    Groups whose sketch estimate is under `exact_below` are recounted exactly,
-    so small counts are exact; the work of the recount is bounded by
-    `exact_below` distinct values per such group.
-    """
-    est = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    exact = (df.join(small, list(keys), "left_semi").where(F.col(value).isNotNull())
-             .select(*keys, value).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact")))
-    return est.join(exact, list(keys), "left").select(
-        *keys, F.coalesce(F.col("__exact"), F.when(F.col("__est") < exact_below, F.lit(0)),
-                          F.col("__est")).cast("double").alias(out))
+                    lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct `value` count per group of `keys`: exact up to
+    2 ** `lg_entries` values, within about two percent beyond."""
+    sketch = F.theta_sketch_agg(value, lg_entries)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, fractions: Sequence[float],

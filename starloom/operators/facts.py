@@ -102,9 +102,6 @@ class Dims:
     product: DataFrame
     category: DataFrame | None = None
 
-    def with_product(self, product: DataFrame) -> "Dims":
-        return replace(self, product=product)
-
 
 def _current(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("status") == F.lit(params.STATUS_CURRENT))

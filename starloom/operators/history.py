@@ -76,13 +76,12 @@ def product_history(src: Sources, first_load: _dt.date = params.FIRST_LOAD_DATE,
     """Type 2 history of sale products from the first load and the change log.
 
     A change dated on the first-load day overwrites the first version instead
-    of opening a second one. Price or id changes alone open nothing. The replay
-    starts at the first load; log rows dated before it are not replayed.
+    of opening a second one. Price or id changes alone open nothing. A product
+    that the log names before the first load has its first version from that day.
     """
     changes = flatten_changes(daily_last_changes(src["product_update"], visible_before), src).select(
         "product_id", "product_name", "vendor_id", "vendor_name", "category_id", "category_name",
         F.col("change_day").alias("day"), F.lit(1).alias("__origin"))
-    changes = changes.where(F.col("day") >= date_lit(first_load))
     rows = _first_load_rows(src, first_load).unionByName(changes)
     per_product = Window.partitionBy("product_id").orderBy("day", "__origin")
     prev = [F.lag(c).over(per_product) for c in TRACKED]
@@ -113,6 +112,17 @@ def key_versions(history: DataFrame, product_dim: DataFrame,
     return first.unionByName(keyed.select(*first.columns))
 
 
+def keep_keys(history: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """History versions with product keys: a version that the dimension holds
+    (same product and first day) keeps its key, the others are numbered after
+    the largest one."""
+    stored = sales_members(product_dim, current_only=False).select("product_id", "valid_from", "product_key")
+    known = history.join(stored, ["product_id", "valid_from"])
+    fresh = history.join(stored, ["product_id", "valid_from"], "left_anti")
+    keyed = assign_keys(fresh, "product_key", ["valid_from", "product_id"], after=current_max(product_dim, "product_key"))
+    return known.unionByName(keyed.select(*known.columns))
+
+
 def version_as_of(history: DataFrame, day: _dt.date) -> DataFrame:
     """The version of each product valid on `day` (none before its first version)."""
     d = date_lit(day)
@@ -126,7 +136,7 @@ def price_periods(src: Sources, first_load: _dt.date = params.FIRST_LOAD_DATE) -
     changes = daily_last_changes(src["product_update"]).select(
         F.col("productid").alias("product_id"), F.col("change_day").alias("day"),
         F.col("productprice").alias("price"), F.lit(1).alias("__origin"))
-    rows = initial.unionByName(changes.where(F.col("day") >= date_lit(first_load)))
+    rows = initial.unionByName(changes)
     same_day = Window.partitionBy("product_id", "day").orderBy(F.col("__origin").desc())
     rows = rows.withColumn("__rn", F.row_number().over(same_day)).where("__rn = 1")
     w = Window.partitionBy("product_id").orderBy("day")

@@ -24,7 +24,7 @@ CHECKPOINT_BEFORE = _dt.datetime(2015, 1, 1)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).history
+    return Star(spark, root).history
 
 
 def product_history_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _detected(spark: SparkSession, root: str) -> tuple[Star, DataFrame]:
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     return star, hist.changes_by_key(hist.extract_latest(star.src), star.product)
 
 
@@ -82,7 +82,7 @@ def scd2_detect_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_detect_by_value(spark: SparkSession, root: str) -> DataFrame:
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     return hist.changes_by_value(hist.extract_latest(star.src), star.product)
 
 
@@ -134,13 +134,6 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     return upsert(src["product"], latest, ["productid"])
 
 
-def new_products_append(spark: SparkSession, root: str, as_of: _dt.date = NEW_PRODUCTS_DAY) -> DataFrame:
-    star = Star.shared(spark, root)
-    visible = _dt.datetime.combine(as_of + _dt.timedelta(days=1), _dt.time())
-    extract = hist.extract_latest(star.src, visible_before=visible)
-    return hist.new_members(extract, star.product, as_of)
-
-
 def product_changes_since_checkpoint(spark: SparkSession, root: str,
                                      before: _dt.datetime = CHECKPOINT_BEFORE) -> DataFrame:
     """Change-log rows after the log position reached by changes dated before

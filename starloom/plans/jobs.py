@@ -16,7 +16,7 @@ from starloom.operators import snapshots as snap
 from starloom.operators.changes import assign_keys, update_from
 from starloom.operators.extract import first_delivery, sold_groups
 from starloom.plans.star import Star
-from starloom.session import fresh_path
+from starloom.session import fresh_path, materialize
 from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
@@ -33,23 +33,23 @@ def product_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).product
+    return Star(spark, root).product
 
 
 def store_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).store
+    return Star(spark, root).store
 
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).customer
+    return Star(spark, root).customer
 
 
 def category_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).category
+    return Star(spark, root).category
 
 
 def product_price(spark: SparkSession, root: str) -> DataFrame:
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     return dim.product_price(star.src, star.product)
 
 
@@ -68,70 +68,70 @@ def weekly_rental_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).lines
+    return Star(spark, root).lines
 
 
 def core_fact(spark: SparkSession, root: str) -> DataFrame:
-    return Star.shared(spark, root).fact()
+    return Star(spark, root).fact()
 
 
 # Roll-ups -----------------------------------------------------------------------
 
 def category_aggregate_fact(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_fact(Star.shared(spark, root).fact(("category_id",)))
+    return snap.category_fact(Star(spark, root).fact(("category_id",)))
 
 
 def category_revenue_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_fact(Star.shared(spark, root).fact(("category_id",)), by_type=True)
+    return snap.category_fact(Star(spark, root).fact(("category_id",)), by_type=True)
 
 
 def daily_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snap.store_snapshot(Star.shared(spark, root).fact())
+    return snap.store_snapshot(Star(spark, root).fact())
 
 
 def daily_store_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    return snap.store_line_counts(Star.shared(spark, root).fact())
+    return snap.store_line_counts(Star(spark, root).fact())
 
 
 def category_store_day(spark: SparkSession, root: str) -> DataFrame:
-    return snap.category_metrics(Star.shared(spark, root).fact(("category_name",)))
+    return snap.category_metrics(Star(spark, root).fact(("category_name",)))
 
 
 def expensive_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return snap.expensive_transactions(Star.shared(spark, root).fact())
+    return snap.expensive_transactions(Star(spark, root).fact())
 
 
 def local_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return snap.local_revenue(Star.shared(spark, root).fact(("customer_zip", "store_zip")))
+    return snap.local_revenue(Star(spark, root).fact(("customer_zip", "store_zip")))
 
 
 def full_daily_snapshot_frame(spark: SparkSession, root: str) -> DataFrame:
     """The flagship snapshot as a lazy DataFrame (no write)."""
-    return snap.full_snapshot(Star.shared(spark, root).fact(("category_name", "customer_zip", "store_zip")))
+    return snap.full_snapshot(Star(spark, root).fact(("category_name", "customer_zip", "store_zip")))
 
 
 # Reports ------------------------------------------------------------------------
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     return reports.monthly_category_revenue(star.fact(("category_id", "month_year")), star.category)
 
 
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_region_month(
-        Star.shared(spark, root).fact(("region_id", "region_name", "month_year")))
+        Star(spark, root).fact(("region_id", "region_name", "month_year")))
 
 
 def top_stores_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return reports.top_stores_by_month(Star.shared(spark, root).fact(("month_year",)), k)
+    return reports.top_stores_by_month(Star(spark, root).fact(("month_year",)), k)
 
 
 def top_products_by_category(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return reports.top_products_by_category(Star.shared(spark, root).fact(("category_id",)), k)
+    return reports.top_products_by_category(Star(spark, root).fact(("category_id",)), k)
 
 
 def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_lifetime(Star.shared(spark, root).fact())
+    return reports.customer_lifetime(Star(spark, root).fact())
 
 
 def rental_product_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -157,12 +157,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 # Estimates ----------------------------------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_distinct(Star.shared(spark, root).fact(("month_year",)),
+    return estimates.approx_distinct(Star(spark, root).fact(("month_year",)),
                                      ["store_id", "month_year"], "customer_id", "approx_customers")
 
 
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return estimates.approx_quantiles(Star.shared(spark, root).fact(("category_id",)), "category_id", "revenue",
+    return estimates.approx_quantiles(Star(spark, root).fact(("category_id",)), "category_id", "revenue",
                                       [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
@@ -181,7 +181,7 @@ def assign_surrogate_keys(spark: SparkSession, root: str, after: int = 1000) ->
 
 
 def init_load_audit(spark: SparkSession, root: str) -> DataFrame:
-    staged = audit.init_audit(Star.shared(spark, root).customer, FIRST_LOAD_AS_OF)
+    staged = audit.init_audit(Star(spark, root).customer, FIRST_LOAD_AS_OF)
     return staged.select("customer_id", "loaded", "loaded_at", "status")
 
 
@@ -189,7 +189,7 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
     """The store dimension staged with audit columns, published twice to a
     warehouse layer; returns the warehouse table."""
     wh = Warehouse(spark, fresh_path(spark, "publish"))
-    staged = wh.save(audit.init_audit(Star.shared(spark, root).store, FIRST_LOAD_AS_OF), STAGING, "dim_store")
+    staged = wh.save(audit.init_audit(Star(spark, root).store, FIRST_LOAD_AS_OF), STAGING, "dim_store")
     for _ in range(2):
         out = audit.publish(wh, STAGING, "dim_store")
     return out
@@ -197,7 +197,7 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
 
 def core_fact_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """Core fact whose product key is the version valid on the line's date."""
-    star = Star.shared(spark, root)
+    star = Star(spark, root)
     versions = facts.product_versions(history.key_versions(star.history, star.product), star.product)
     return facts.resolve_keys_point_in_time(star.lines, star.dims, versions)
 
@@ -215,7 +215,13 @@ def snapshot_patch_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Write the three metrics into a staged base snapshot (no zero fill: a
     store-day without qualifying rows keeps a null), then copy them into the
     warehouse snapshot by store and day."""
-    fact = Star.shared(spark, root).fact(("category_name", "customer_zip", "store_zip"))
+    fact = Star(spark, root).fact(("category_name", "customer_zip", "store_zip"))
+    return patch_snapshot(materialize(fact, "snapshot-fact"))
+
+
+def patch_snapshot(fact: DataFrame) -> DataFrame:
+    """The patched warehouse snapshot of a stored fact."""
+    spark = fact.sparkSession
     wh = Warehouse(spark, fresh_path(spark, "snapshot-patch"))
     metric_types = {"category_units": "bigint", "category_revenue": "decimal(18,2)",
                     "local_revenue": "decimal(18,2)", "expensive_transactions": "bigint"}
@@ -235,7 +241,7 @@ def snapshot_patch_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def sorted_month_labels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct `yyyyMM` labels of the calendar, ascending."""
-    return dim.month_labels(Star.shared(spark, root).calendar)
+    return dim.month_labels(Star(spark, root).calendar)
 
 
 def receipt_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +255,7 @@ def unknown_products_not_in(spark: SparkSession, root: str) -> DataFrame:
     """Change-log product ids absent from the product master, with SQL NOT IN
     semantics: a null id in the master would reject every row."""
     src = Sources(spark, root)
-    return spark.sql(
-        "SELECT DISTINCT productid FROM {log} WHERE productid NOT IN (SELECT productid FROM {master})",
-        log=src["product_update"], master=src["product"])
+    known = src["product"].select("productid")
+    rows = src["product_update"].select("productid").distinct()
+    missing = rows.where("productid is not null").join(known, "productid", "left_anti")
+    return missing.where(known.agg(F.count_if(F.col("productid").isNull())).scalar() == 0)

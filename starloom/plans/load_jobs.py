@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from starloom import params
 from starloom.operators import facts
 from starloom.plans import pipelines as pl
-from starloom.plans.star import Star
 from starloom.session import fresh_path
-from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
+from starloom.sources.layers import Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
@@ -27,36 +26,21 @@ BUSINESS = ("tid", "product_id", "revenue_type", "tdate", "units_sold", "revenue
 ALL_KINDS = (params.TYPE_SALES, params.TYPE_RENTAL)
 
 
-_LOADED: dict[tuple, Warehouse] = {}
-
-
-def _loaded(spark: SparkSession, root: str, variant: tuple, **load_args) -> Warehouse:
-    """A first-loaded warehouse per session, source folder and load variant.
-    Jobs branch from it, so each starts from the same loaded state without
-    loading again, and none changes what the others see."""
-    key = (id(spark), root, variant)
-    if key not in _LOADED:
-        star = Star.shared(spark, root)
-        wh = Warehouse(spark, fresh_path(spark, "warehouse"))
-        pl.initial_load(star.src, wh, dimensions=star.dimension_tables(), **load_args)
-        _LOADED[key] = wh
-    return _LOADED[key]
-
-
-def _fresh(spark: SparkSession, root: str, name: str) -> tuple[Sources, Warehouse]:
-    """A branch of the fully loaded warehouse of `root`."""
-    base = _loaded(spark, root, ("full",))
-    return Star.shared(spark, root).src, base.branch(fresh_path(spark, name))
-
-
 def _prior_state(spark: SparkSession, root: str, kinds: Sequence[str] = ALL_KINDS,
                  run_day: _dt.date = RUN_DAY) -> tuple[Sources, Warehouse]:
-    """A branch of a warehouse loaded with every header delivered before
-    `run_day`, as earlier daily runs would have left it."""
-    base = _loaded(spark, root, ("prior", tuple(kinds), run_day),
-                   as_of=pl.day_start(params.FIRST_LOAD_DATE), visible_before=pl.day_start(run_day),
-                   loaded_at=PRIOR_LOADED_AT, kinds=kinds)
-    return Star.shared(spark, root).src, base.branch(fresh_path(spark, "warehouse"))
+    """A warehouse loaded with every header delivered before `run_day`, as
+    earlier daily runs would have left it."""
+    src, wh = Sources(spark, root), Warehouse(spark, fresh_path(spark, "warehouse"))
+    pl.initial_load(src, wh, as_of=pl.day_start(params.FIRST_LOAD_DATE), visible_before=pl.day_start(run_day),
+                    loaded_at=PRIOR_LOADED_AT, kinds=kinds)
+    return src, wh
+
+
+def _first_dimensions(spark: SparkSession, root: str) -> tuple[Sources, Warehouse]:
+    """A warehouse that holds the first-load dimensions and no facts."""
+    src, wh = Sources(spark, root), Warehouse(spark, fresh_path(spark, "warehouse"))
+    pl.stage_and_publish_dimensions(pl.Layers(src, wh), pl.build_dimensions(src), pl.day_start(params.FIRST_LOAD_DATE))
+    return src, wh
 
 
 # First load -------------------------------------------------------------------
@@ -69,7 +53,8 @@ def initial_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    _, wh = _fresh(spark, root, "warehouse")
+    wh = Warehouse(spark, fresh_path(spark, "warehouse"))
+    pl.initial_load(Sources(spark, root), wh)
     return wh.read("checks", "row_counts")
 
 
@@ -87,7 +72,7 @@ def extract_since_watermark(spark: SparkSession, root: str) -> DataFrame:
 def extract_missing_facts(spark: SparkSession, root: str) -> DataFrame:
     """Visible lines of 2016-07-01 not among the lines staged by the runs
     before it (all lines of headers delivered before that day)."""
-    src = Star.shared(spark, root).src
+    src = Sources(spark, root)
     staged_lines = facts.revenue_lines(src, pl.day_start(RUN_DAY))
     return pl.missing_lines(_visible_lines(src), staged_lines)
 
@@ -137,7 +122,7 @@ def interrupted_run_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_day_fact_replay(spark: SparkSession, root: str) -> DataFrame:
     """Daily refreshes from 2016-07-01 to 2016-12-31, run as one catch-up job
-    whose lines land in the batch of the day they became visible."""
+    in one batch, whose lines carry the day they became visible."""
     src, wh = _prior_state(spark, root)
     pl.refresh_facts(src, wh, RUN_DAY, REPLAY_LAST_DAY)
     return pl.Layers(src, wh).warehouse_fact().select(*BUSINESS, "load_day")
@@ -146,12 +131,12 @@ def multi_day_fact_replay(spark: SparkSession, root: str) -> DataFrame:
 # Product dimension runs -----------------------------------------------------------
 
 def new_products_append_run(spark: SparkSession, root: str, as_of: _dt.date = NEW_PRODUCTS_DAY) -> DataFrame:
-    src, wh = _fresh(spark, root, "warehouse")
+    src, wh = _first_dimensions(spark, root)
     return pl.append_products(src, wh, as_of)
 
 
 def product_scd2_run(spark: SparkSession, root: str, as_of: _dt.date = SCD2_DAY) -> DataFrame:
-    src, wh = _fresh(spark, root, "warehouse")
+    src, wh = _first_dimensions(spark, root)
     pl.apply_scd2(src, wh, as_of)
     # A rerun with the same as_of finds nothing to change.
     out = pl.apply_scd2(src, wh, as_of)
@@ -164,16 +149,10 @@ def product_scd2_run(spark: SparkSession, root: str, as_of: _dt.date = SCD2_DAY)
 def daily_warehouse_run(spark: SparkSession, root: str, day: _dt.date = RUN_DAY) -> DataFrame:
     """The run of `day` after a first load on 2013-01-01 and daily runs up to
     the day before (the earlier days run as one catch-up job)."""
-    src = Star.shared(spark, root).src
+    src = Sources(spark, root)
     wh = Warehouse(spark, fresh_path(spark, "warehouse"))
     first = params.FIRST_LOAD_DATE
-    pl.initial_warehouse(src, wh, visible_before=pl.day_start(first + _dt.timedelta(days=1)),
-                         dimensions=Star.shared(spark, root).dimension_tables())
+    pl.initial_warehouse(src, wh, visible_before=pl.day_start(first + _dt.timedelta(days=1)))
     pl.run_daily(src, wh, first + _dt.timedelta(days=1), day - _dt.timedelta(days=1))
     appended = pl.run_daily(src, wh, day)
     return appended.select(*REVENUE_LINE_COLUMNS, "product_version_from")
-
-
-def staged_dimension(spark: SparkSession, root: str, table: str) -> DataFrame:
-    _, wh = _fresh(spark, root, "warehouse")
-    return wh.read(STAGING, table)

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import params
 from starloom.functions.scalar import date_lit, member_type, month_label
@@ -84,6 +85,9 @@ class Layers:
         return _batches(self.wh.read_batches(STAGING, FACT))
 
     def warehouse_fact(self) -> DataFrame:
+        if not self.wh.has_batches(WAREHOUSE, FACT):
+            fields = [f for f in staged_fact_schema(self.spark) if f.name not in audit.AUDIT_COLUMNS]
+            return self.spark.createDataFrame([], T.StructType(fields))
         return _batches(self.wh.read_batches(WAREHOUSE, FACT))
 
 
@@ -139,9 +143,9 @@ def write_staged_batch(layers: Layers, rows: DataFrame) -> None:
 
 def write_warehouse_batch(layers: Layers, rows: DataFrame) -> None:
     """Write fact batches into (month, batch) partitions. Rows are range-
-    partitioned on (month, day) first, so each task writes few partitions and
-    a large month is still split across several tasks."""
-    out = rows.select(*FACT_COLUMNS, "month_year", BATCH).repartitionByRange("month_year", "tdate")
+    partitioned on (month, day, receipt) first, so each task writes few
+    partitions and a large month or day is still split across several tasks."""
+    out = rows.select(*FACT_COLUMNS, "month_year", BATCH).repartitionByRange("month_year", "tdate", "tid")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH, "month_year").parquet(layers.wh.path(WAREHOUSE, FACT)))
 
@@ -257,9 +261,11 @@ def refresh_facts(src: Sources, wh: Warehouse, first_day: _dt.date, last_day: _d
     batch = materialize(batch, "fact-batch")
     write_staged_batch(layers, batch)
     if stop_after != "stage":
+        # Also what an earlier run staged and did not finish; one id per run.
+        pending = [r[0] for r in audit.unloaded(layers.staged_fact()).select(BATCH).distinct().collect()]
         publish_unloaded(layers)
-        if stop_after != "publish":
-            mark_loaded(layers, batches)
+        if stop_after != "publish" and pending:
+            mark_loaded(layers, pending)
     return RefreshResult(batch, batches)
 
 
@@ -407,15 +413,26 @@ def refresh_aggregates(layers: Layers, months: DataFrame | None = None) -> None:
 # The daily run ------------------------------------------------------------------
 
 def publish_product_history(layers: Layers, day: _dt.date) -> DataFrame:
-    """Replay product history through `day`, key it against the first-load
-    members and publish it (with the rental members) as the product dimension.
-    Keys are stable from day to day: versions are numbered in (valid_from,
-    product_id) order after the first-load keys."""
+    """Replay product history through `day`, or the latest day an earlier run
+    replayed, and publish it as the product dimension.
+
+    Versions keep the keys they were stored with; only new ones are numbered,
+    after the largest key. A stored version whose change a late-logged row has
+    made void is kept with an empty period, so facts that hold its key still
+    find their product.
+    """
     wh = layers.wh
-    base = wh.read(WAREHOUSE, "dim_product_first_load")
-    history = hist.product_history(layers.src, visible_before=day_start(day + _dt.timedelta(days=1)))
-    versions = facts.product_versions(hist.key_versions(history, base), base)
-    staged = wh.save(audit.stage(versions, run_time(day), loaded=True), STAGING, "dim_product")
+    stored = wh.read(STAGING, "dim_product")
+    latest = stored.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    through = max(day, latest or day)
+    history = hist.product_history(layers.src, visible_before=day_start(through + _dt.timedelta(days=1)))
+    members = audit.without_audit(stored)
+    keyed = hist.keep_keys(history, members)
+    versions = facts.product_versions(keyed, members)
+    void = hist.sales_members(members, current_only=False).join(keyed, "product_key", "left_anti").withColumns(
+        {"valid_until": F.date_sub("valid_from", 1), "status": F.lit(params.STATUS_EXPIRED)})
+    versions = versions.unionByName(void.select(*versions.columns))
+    staged = wh.save(audit.stage(versions, run_time(through), loaded=True), STAGING, "dim_product")
     return wh.save(audit.without_audit(staged), WAREHOUSE, "dim_product")
 
 
@@ -434,9 +451,7 @@ def run_daily(src: Sources, wh: Warehouse, day: _dt.date, last_day: _dt.date | N
 def initial_warehouse(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(params.FIRST_LOAD_DATE),
                       visible_before: _dt.datetime | None = None,
                       dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The first load followed by its aggregates; keeps the first-load product
-    members for the history runs that follow."""
+    """The first load followed by its aggregates."""
     fact = initial_load(src, wh, as_of, visible_before, dimensions=dimensions)
-    wh.save(wh.read(WAREHOUSE, "dim_product"), WAREHOUSE, "dim_product_first_load")
     refresh_aggregates(Layers(src, wh))
     return fact

@@ -9,7 +9,7 @@ WITH daily AS (
         SELECT *, row_number() OVER (PARTITION BY product_id, day ORDER BY origin DESC) AS r2 FROM (
             SELECT productid AS product_id, DATE '2013-01-01' AS day, productprice AS price, 0 AS origin FROM product
             UNION ALL
-            SELECT productid, day, productprice, 1 FROM daily WHERE day >= DATE '2013-01-01')) WHERE r2 = 1
+            SELECT productid, day, productprice, 1 FROM daily)) WHERE r2 = 1
 ), starts AS (
     SELECT * FROM (
         SELECT *, row_number() OVER w AS rn, lag(price) OVER w AS p_price

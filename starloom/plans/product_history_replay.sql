@@ -11,7 +11,6 @@ WITH daily AS (
            v.vendorname AS vendor_name, d.categoryid AS category_id, c.categoryname AS category_name,
            d.day, 1 AS origin
     FROM daily d JOIN vendor v ON d.vendorid = v.vendorid JOIN category c ON d.categoryid = c.categoryid
-    WHERE d.day >= DATE '2013-01-01'
 ), seq AS (
     SELECT product_id, product_name, vendor_id, vendor_name, category_id, category_name,
            DATE '2013-01-01' AS day, 0 AS origin FROM product_extract

@@ -1,4 +1,4 @@
-"""The star schema of one source folder, built lazily and shared by the jobs."""
+"""The star schema of one source folder, built lazily by each job from the tables as they are."""
 
 from __future__ import annotations
 
@@ -13,10 +13,6 @@ from starloom.operators.history import product_history
 from starloom.session import materialize
 from starloom.sources.reader import Sources
 
-# Member attributes the roll-ups need, carried through the key lookup.
-ROLLUP_CARRY = ("category_id", "category_name", "customer_zip", "store_zip",
-                "region_id", "region_name", "month_year")
-
 
 class Star:
     """Dimensions, revenue lines and the core fact of the first load.
@@ -25,22 +21,10 @@ class Star:
     table derived from this object refers to the same keys.
     """
 
-    _shared: dict[tuple[int, str], "Star"] = {}
-
     def __init__(self, spark: SparkSession, root: str | None = None, sources: Sources | None = None):
         self.spark = spark
         self.src = sources if sources is not None else Sources(spark, root)
 
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str) -> "Star":
-        """One star per source folder and session, so jobs over the same folder
-        reuse the stored, keyed dimensions instead of keying them again. Source
-        folders are treated as immutable snapshots for the session's lifetime."""
-        k = (id(spark), root)
-        if k not in cls._shared:
-            cls._shared[k] = cls(spark, root)
-        return cls._shared[k]
-
     @cached_property
     def calendar(self) -> DataFrame:
         return dim.calendar(self.spark, params.CALENDAR_START, params.CALENDAR_DAYS)
@@ -66,14 +50,6 @@ class Star:
         """Type 2 history of sale products, stored once per star."""
         return materialize(product_history(self.src), "product-history")
 
-    def dimension_tables(self) -> dict[str, DataFrame]:
-        """The first-load dimensions under their warehouse table names."""
-        return {
-            "dim_calendar": self.calendar, "dim_store": self.store, "dim_customer": self.customer,
-            "dim_product": self.product, "dim_category": self.category,
-            "product_price": dim.product_price(self.src, self.product),
-        }
-
     @cached_property
     def dims(self) -> Dims:
         return Dims(self.calendar, self.store, self.customer, self.product)
@@ -84,8 +60,3 @@ class Star:
 
     def fact(self, carry: tuple[str, ...] = ()) -> DataFrame:
         return resolve_keys(self.lines, self.dims, carry)
-
-    @cached_property
-    def rollup_fact(self) -> DataFrame:
-        """Core fact with the attributes the roll-ups use."""
-        return self.fact(ROLLUP_CARRY)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, materialisation and sized broadcasts."""
+"""Session helpers: the shared work folder, materialisation."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension sides at or below this many rows are broadcast to the fact side.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(app_name: str = "starloom", master: str | None = None, **conf: str) -> SparkSession:
@@ -71,14 +67,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of `df` only when its row count is within `max_rows`.
-
-    Beyond the bound the side is left to the planner (sort-merge join with
-    adaptive skew splitting). The count is cheap on a materialised dimension.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -35,14 +35,9 @@ _VERSION = re.compile(r"^v(\d{6})$")
 class Warehouse:
     """Tables of the staging and warehouse layers under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = base
-
-    def branch(self, root: str) -> "Warehouse":
-        """A warehouse at `root` that starts as this one."""
-        return Warehouse(self.spark, root, base=self)
 
     # File system ---------------------------------------------------------------
     def _fs_path(self, path: str):
@@ -74,25 +69,18 @@ class Warehouse:
         return sorted(found)
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self.versions(layer, table)) or (self.base is not None and self.base.exists(layer, table))
+        return bool(self.versions(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The current version of a table."""
         versions = self.versions(layer, table)
         if versions:
             return self.spark.read.parquet(f"{self.path(layer, table)}/v{versions[-1]:06d}")
-        if self.base is not None:
-            return self.base.read(layer, table)
         raise FileNotFoundError(f"no table {layer}.{table} under {self.root}")
 
-    def _latest(self, layer: str, table: str) -> int:
-        own = self.versions(layer, table)
-        inherited = self.base._latest(layer, table) if self.base is not None else 0
-        return max(own[-1] if own else 0, inherited)
-
     def save(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Write `df` as the next version of the table and return it read back."""
-        nxt = self._latest(layer, table) + 1
+        nxt = max(self.versions(layer, table), default=0) + 1
         path = f"{self.path(layer, table)}/v{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
@@ -114,29 +102,17 @@ class Warehouse:
          .parquet(self.path(layer, table)))
 
     def batch_ids(self, layer: str, table: str, batch_col: str = "load_batch") -> list[str]:
-        """Ids of the batches written to this warehouse itself (not its base)."""
+        """Ids of the batches written."""
         head = f"{batch_col}="
         return [n[len(head):] for n in self._children(self.path(layer, table)) if n.startswith(head)]
 
     def read_batches(self, layer: str, table: str, batch_col: str = "load_batch") -> DataFrame:
-        """All batches of a table; a batch written here hides the base's batch of the same id."""
-        own = self.batch_ids(layer, table, batch_col)
-        text = lambda df: df.withColumn(batch_col, F.col(batch_col).cast("string"))
-        frames = []
-        if own:
-            frames.append(text(self.spark.read.parquet(self.path(layer, table))))
-        if self.base is not None and self.base.has_batches(layer, table, batch_col):
-            inherited = self.base.read_batches(layer, table, batch_col)
-            frames.append(inherited.where(~F.col(batch_col).isin(*own)) if own else inherited)
-        if not frames:
+        """All batches of a table."""
+        if not self.has_batches(layer, table, batch_col):
             raise FileNotFoundError(f"no batches of {layer}.{table} under {self.root}")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        rows = self.spark.read.parquet(self.path(layer, table))
+        return rows.withColumn(batch_col, F.col(batch_col).cast("string"))
 
     def has_batches(self, layer: str, table: str, batch_col: str = "load_batch") -> bool:
         """Whether any batch partition of the table has been written."""
-        if self.batch_ids(layer, table, batch_col):
-            return True
-        return self.base is not None and self.base.has_batches(layer, table, batch_col)
+        return bool(self.batch_ids(layer, table, batch_col))

@@ -20,24 +20,19 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read source table `name` from folder `root` with its declared schema.
 
-    With `check`, the file's own schema must list the declared columns in order
-    with the declared types; otherwise the file is rejected.
+    With `check`, every file of the table must list the declared columns in
+    order with the declared types; otherwise the table is rejected. That reads
+    one footer per file.
     """
     declared = SOURCE_SCHEMAS[name]
     path = source_path(root, name)
-    if check and (path, name) not in _CHECKED:
-        found = spark.read.parquet(path).schema
+    for file in spark.read.schema(declared).parquet(path).inputFiles() if check else ():
+        found = spark.read.parquet(file).schema
         if _shape(found) != _shape(declared):
-            raise SchemaMismatch(
-                f"{path}: expected {_shape(declared)}, found {_shape(found)}"
-            )
-        _CHECKED.add((path, name))
+            raise SchemaMismatch(f"{file}: expected {_shape(declared)}, found {_shape(found)}")
     return spark.read.schema(declared).parquet(path)
 
 

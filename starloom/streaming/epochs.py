@@ -1,7 +1,6 @@
 """Tables written by streaming micro-batches, one partition per batch.
 
-A micro-batch writes its rows into the partition of its batch id with dynamic
-partition overwrite, so a batch replayed after a restart replaces its own
+A micro-batch overwrites the partition of its batch id, so a batch replayed after a restart replaces its own
 partition instead of adding rows twice. Rows of a key written by a later batch
 supersede earlier ones; readers take, per key, the rows of the latest batch
 that wrote it.
@@ -32,9 +31,9 @@ class EpochTable:
         return bool(fs.exists(p)) and any(s.getPath().getName().startswith(f"{EPOCH}=") for s in fs.listStatus(p))
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        (df.withColumn(EPOCH, F.lit(int(epoch)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(EPOCH).parquet(self.path))
+        """Replace the rows of one batch. A batch without rows still leaves a file
+        that states the columns, so the table can be read from then on."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={int(epoch)}")
 
     def read_all(self, before: int | None = None) -> DataFrame | None:
         """Every row written (optionally only by batches before `before`)."""

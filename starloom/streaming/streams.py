@@ -133,6 +133,8 @@ class HeaderStream:
 
     def headers(self) -> DataFrame:
         rows = self.clean.read_all()
+        if rows is None:
+            return self.spark.createDataFrame([], SOURCE_SCHEMAS[self.table])
         return extract.first_delivery(rows.drop(EPOCH)).select(*SOURCE_SCHEMAS[self.table].fieldNames())
 
 

@@ -13,7 +13,7 @@ from tests.conftest import scale_dir
 def test_distinct_customers_within_tolerance(spark):
     root = scale_dir("sf0.01")
     got = {(r.store_id, r.month_year): r.approx_customers for r in jobs.approx_distinct_customers(spark, root).collect()}
-    exact = {(r.store_id, r.month_year): r.n for r in Star.shared(spark, root).fact(("month_year",))
+    exact = {(r.store_id, r.month_year): r.n for r in Star(spark, root).fact(("month_year",))
              .groupBy("store_id", "month_year").agg(F.count_distinct("customer_id").alias("n")).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
@@ -25,7 +25,7 @@ def test_distinct_customers_within_tolerance(spark):
 
 def test_quantiles_within_rank_error(spark):
     root = scale_dir("sf0.01")
-    fact = Star.shared(spark, root).fact(("category_id",))
+    fact = Star(spark, root).fact(("category_id",))
     quant = {r.category_id: r for r in jobs.approx_revenue_quantiles(spark, root).collect()}
     ranked = fact.select("category_id", "revenue").withColumn(
         "pos", F.row_number().over(Window.partitionBy("category_id").orderBy("revenue")))

@@ -22,7 +22,7 @@ def test_keys_do_not_depend_on_partitioning(spark):
 
 
 def test_core_fact_plan_stays_in_the_jvm(spark, capsys):
-    fact = Star.shared(spark, scale_dir("sf0.001")).fact(("category_name", "customer_zip", "store_zip"))
+    fact = Star(spark, scale_dir("sf0.001")).fact(("category_name", "customer_zip", "store_zip"))
     fact.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
