@@ -70,15 +70,22 @@ def customer_lifetime(fact: DataFrame) -> DataFrame:
     )
 
 
-def rental_utilization(groups: DataFrame) -> DataFrame:
-    """Rented days (weeks count seven), rentals and revenue per rental product,
-    over priced rental groups (see `facts.rental_groups_priced`)."""
-    days = F.when(F.col("rentaltype") == F.lit(params.RENTAL_CODE_WEEKLY), F.col("duration") * 7) \
-        .otherwise(F.col("duration"))
-    return groups.groupBy("product_id").agg(
-        F.sum(days).cast("bigint").alias("rented_days"),
-        F.count(F.lit(1)).alias("num_rentals"),
-        money(F.sum("revenue")).alias("revenue"),
+def rental_utilization(groups: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rented days (weeks count seven), rentals and revenue per rental product.
+
+    `groups` are rented groups with a header (productid, rentaltype, duration);
+    `rates` holds the daily and weekly rate of each product. Groups are added up
+    first, so the join with the rates sees two rows a product at most, however
+    often it is rented."""
+    weekly = F.col("rentaltype") == F.lit(params.RENTAL_CODE_WEEKLY)
+    totals = groups.groupBy("productid", "rentaltype").agg(
+        F.sum("duration").alias("duration"), F.count(F.lit(1)).alias("num_rentals"))
+    rate = F.when(weekly, F.col("productpriceweekly")).otherwise(F.col("productpricedaily"))
+    priced = totals.join(rates, "productid").withColumn("rate", rate).where(F.col("rate").isNotNull())
+    return priced.groupBy(F.col("productid").alias("product_id")).agg(
+        F.sum(F.when(weekly, F.col("duration") * 7).otherwise(F.col("duration"))).cast("bigint").alias("rented_days"),
+        F.sum("num_rentals").alias("num_rentals"),
+        money(F.sum(F.col("duration") * F.col("rate"))).alias("revenue"),
     )
 
 
@@ -86,13 +93,15 @@ def first_sales_of_new_products(product: DataFrame, updates: DataFrame, lines: D
     """Products first seen in the change log: their introduction day, first
     sale day and number of lines dated before they were introduced.
 
-    `lines` are sold groups joined to their headers (tid, productid, tdate)."""
+    `lines` are sold groups joined to their headers (tid, productid, tdate). They
+    are counted by product and day first, so a product that sells often brings
+    no more rows to the join than it has days."""
     intro = (updates.join(product.select("productid"), "productid", "left_anti")
              .groupBy("productid").agg(F.to_date(F.min("changed_at")).alias("intro_date")))
-    joined = lines.select("productid", "tdate").join(intro, "productid")
-    per_product = joined.groupBy("productid").agg(
+    by_day = lines.groupBy("productid", "tdate").agg(F.count(F.lit(1)).alias("num_lines"))
+    per_product = by_day.join(intro, "productid").groupBy("productid").agg(
         F.min("tdate").alias("first_sale_date"),
-        F.count_if(F.col("tdate") < F.col("intro_date")).alias("lines_before_intro"),
+        F.sum(F.when(F.col("tdate") < F.col("intro_date"), F.col("num_lines"))).alias("lines_before_intro"),
     )
     return intro.join(per_product, "productid", "left").select(
         F.col("productid").alias("product_id"), "intro_date", "first_sale_date",

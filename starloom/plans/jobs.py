@@ -14,7 +14,7 @@ from starloom.operators import audit, estimates, facts, history, reports
 from starloom.operators import dimensions as dim
 from starloom.operators import snapshots as snap
 from starloom.operators.changes import assign_keys, update_from
-from starloom.operators.extract import first_delivery, sold_groups
+from starloom.operators.extract import first_delivery, rented_groups, sold_groups
 from starloom.plans.star import Star
 from starloom.session import fresh_path, materialize
 from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
@@ -135,7 +135,11 @@ def customer_lifetime_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_product_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rental_utilization(facts.rental_groups_priced(Sources(spark, root)))
+    src = Sources(spark, root)
+    groups = rented_groups(src["rentvia"], (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY))
+    with_header = groups.join(first_delivery(src["rentaltransaction"]).select("tid"), "tid")
+    return reports.rental_utilization(
+        with_header, src["rentalproducts"].select("productid", "productpricedaily", "productpriceweekly"))
 
 
 def new_product_first_sales(spark: SparkSession, root: str) -> DataFrame:
