@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct words remembered in one Python worker before it starts anew: about 60 MB.
-MOST_WORDS = 300_000
-# New words encoded at once.
-LOT = 4_096
+# Distinct words remembered in one Python worker before it starts anew: about 120 MB.
+MOST_WORDS = 600_000
+
+
+class KnownWords(dict):
+    """Numbers words from 0 as they are first looked up, and keeps the ids of all in a row."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.ids = array("H" if tokenizer.get_vocab_size() <= 1 << 16 else "I")
+        self.ends = array("q", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        self.ids.extend(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        self.ends.append(len(self.ids))
+        self[word] = number = len(self)
+        return number
 
 
 class WordTokenizer:
@@ -24,43 +39,21 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
-
-    def _forget(self) -> None:
-        self.number_of: dict[bytes, int] = {}
-        self.ids = np.empty(0, self.id_type)
-        self.ends = np.zeros(1, np.int64)
+        self.known = KnownWords(self.tokenizer)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if len(self.number_of) > MOST_WORDS:
-            self._forget()
+        if len(self.known) > MOST_WORDS:
+            self.known = KnownWords(self.tokenizer)
         words = [text.split() for text in texts]
         n_words = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = list(map(self.number_of.get, chain.from_iterable(words)))
-        if None in numbers:
-            self._learn(list({word for text in words for word in text if word not in self.number_of}))
-            numbers = list(map(self.number_of.get, chain.from_iterable(words)))
-        numbers = np.array(numbers, np.int64)
-        starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, n_words.sum())
+        known_ids, known_ends = np.array(self.known.ids), np.array(self.known.ends)
+        starts, lengths = known_ends[numbers], known_ends[numbers + 1] - known_ends[numbers]
         ends = np.cumsum(lengths)
         places = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
         text_ends = np.concatenate([[0], ends])[np.cumsum(n_words)]
-        return self.ids[places], np.diff(text_ends, prepend=0)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words, in small lots, as encodings take far more room than ids."""
-        ids, ends = [self.ids], [self.ends]
-        for at in range(0, len(words), LOT):
-            lot = words[at : at + LOT]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in lot], add_special_tokens=False)
-            found = [encoding.ids for encoding in encoded]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids.append(np.fromiter(chain.from_iterable(found), self.id_type, lengths.sum()))
-            ends.append(ends[-1][-1] + np.cumsum(lengths))
-        self.number_of.update(zip(words, range(len(self.number_of), len(self.number_of) + len(words))))
-        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
+        return known_ids[places], np.diff(text_ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
