@@ -396,12 +396,19 @@ def fact_with_members(layers: Layers, fact: DataFrame) -> DataFrame:
     return fact.join(prod, "product_key").join(cust, "customer_key").join(store, "store_key")
 
 
+def in_months(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """The facts of the months that `rows` fall into. The labels, no more than the
+    calendar has, become literals, so that only those partitions are read."""
+    labels = [row.month_year for row in rows.select("month_year").distinct().collect()]
+    return fact.where(F.col("month_year").isin(labels))
+
+
 def refresh_aggregates(layers: Layers, months: DataFrame | None = None) -> None:
     """Recompute the category fact and the full snapshot for the given months
     (all months when None), replacing only those month partitions."""
     fact = layers.warehouse_fact()
     if months is not None:
-        fact = fact.join(months.select("month_year").distinct(), "month_year", "left_semi")
+        fact = in_months(fact, months)
     rich = fact_with_members(layers, fact)
     month = lambda df: df.withColumn("month_year", month_label("tdate"))
     for table, df in (("fact_category", month(snap.category_fact(rich))),

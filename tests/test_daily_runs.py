@@ -58,6 +58,19 @@ def test_keys_and_revenue_survive_late_changes_and_reruns(spark):
     assert {m[2] for m in keys.values()} == {"Boot", "Boot I", "Boot II", "Sock", "Sock II"}
 
 
+def test_refresh_reads_only_the_months_of_new_facts(spark, capsys):
+    wh = Warehouse(spark, fresh_path(spark, "months"))
+    src = sources(spark, [])
+    pl.initial_load(src, wh)
+    fact = pl.Layers(src, wh).warehouse_fact()
+    months = {r.month_year for r in fact.select("month_year").distinct().collect()}
+    kept = pl.in_months(fact, spark.createDataFrame([(min(months),)], "month_year string"))
+    assert kept.count() == fact.where(F.col("month_year") == min(months)).count() > 0
+    assert pl.in_months(fact, fact.limit(0)).count() == 0
+    kept.explain()
+    assert f"= {min(months)})" in capsys.readouterr().out.split("PartitionFilters:")[1].split("PushedFilters")[0]
+
+
 def test_log_rows_before_the_first_load_open_versions(spark):
     src = sources(spark, [(1, "P7", _at("2012-06-01"), "Tent", D("9.00"), "V1", "FW")])
     versions = [(r.product_id, r.valid_from) for r in product_history(src).collect()]
