@@ -22,13 +22,22 @@ def test_matches_plain_count(spark):
     assert all("Menu" not in text for _, text in expected)
 
 
-def test_copies_count_once_and_stubs_stay(spark):
+def test_copies_count_once_and_stubs_lose_their_footer(spark):
     copies = [(i, "a page that was copied\nwith two lines", "s") for i in range(20)]
     others = [(100 + i, f"something else about {i}", "s") for i in range(20)]
     stubs = [(200 + i, "All rights reserved\n" + "x" * i, "t") for i in range(8)]
     odd = [(300, None, "s"), (301, "", "s"), (301, "", "s"), (None, "alone", None)]
     rows = copies + others + stubs + odd
-    assert cleaned(spark, rows) == sorted(((i, t) for i, t, _ in rows), key=repr)
+    freed = [(i, "x" * (i - 200)) for i, _, _ in stubs]
+    assert cleaned(spark, rows) == sorted([(i, t) for i, t, _ in copies + others + odd] + freed, key=repr)
+
+
+def test_near_copies_of_an_article_count_once(spark):
+    article = "\n".join(" ".join(f"word{line}x{i}" for i in range(60)) for line in range(10))
+    copies = [(i, f"{article}\nprinted {i}\nAll rights reserved", "s") for i in range(12)]
+    others = [(100 + i, f"a story about number {i} and what became of {i * i}\nAll rights reserved", "s") for i in range(200)]
+    expected = [(i, text.removesuffix("\nAll rights reserved")) for i, text, _ in copies + others]
+    assert cleaned(spark, copies + others) == sorted(expected, key=repr)
 
 
 def test_no_documents(spark):
