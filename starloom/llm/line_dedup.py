@@ -9,8 +9,8 @@ from starloom.session import materialize
 
 # A line on more than this share of a site's pages is boilerplate.
 MOST_SHARE = 0.02
-# On small sites a line must also be on this many pages.
-LEAST_PAGES = 5
+# A line on a single page is no repetition, however small the site.
+LEAST_PAGES = 2
 # Hashes in which two pages must agree to count as copies.
 COPY_HASHES = 4
 

@@ -40,5 +40,11 @@ def test_near_copies_of_an_article_count_once(spark):
     assert cleaned(spark, copies + others) == sorted(expected, key=repr)
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    rows = [(i, f"a story about number {i} and what became of {i * i}" + "\nContact us" * (i < 3), "s") for i in range(40)]
+    rows += [(100 + i, f"the {i} and only tale of the {i * i} small sites\nImprint", "t") for i in range(4)]
+    assert cleaned(spark, rows) == sorted(((i, text.split("\n")[0]) for i, text, _ in rows), key=repr)
+
+
 def test_no_documents(spark):
     assert cleaned(spark, []) == []
