@@ -16,9 +16,11 @@ URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"(?i)\bhref\s*=\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#\"'\s>]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-# The weight of longer link paths is below 0.85 ** 16, a fourteenth.
-ROUNDS = 16
 ROUNDS_PER_WRITE = 4
+# Ranks have settled once none grows by more than this share of itself between two writes.
+SETTLED = 1e-6
+# Trust and distrust that differ by no more than this share are equal.
+EQUAL = 1e-5
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
@@ -68,7 +70,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame,
         *(F.avg(F.when(F.col("best.verdict") == verdict, 1.0).otherwise(0.0)).alias(verdict) for verdict in ("allow", "block"))
     )
     standing = materialize(host_standing(shares, links), "host-standing")
-    by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    by_host = F.when(F.col("distrust") > F.col("trust") * (1 + EQUAL), "block").otherwise("allow")
     return judged.join(standing, "host", "left").select(
         id_col, "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", by_host).alias("verdict"), "trust", "distrust",
@@ -99,7 +101,8 @@ def host_standing(shares: DataFrame, links: DataFrame) -> DataFrame:
     `shares` holds for each host the shares of its pages that rules `allow` and
     `block`; these restart the two walks. A host passes its trust on to the
     hosts it links to, and its distrust to those that link to it, each in
-    proportion to the number of links.
+    proportion to the number of links. The walks go on until every host within
+    reach has its rank, however far it is from a judged page.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "links")
@@ -118,15 +121,18 @@ def host_standing(shares: DataFrame, links: DataFrame) -> DataFrame:
     )
     restarts = restarts.where("rank > 0").select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
     restarts = materialize(restarts, "host-seeds")
-    ranks = restarts
-    if not arcs.isEmpty():
-        for done in range(1, ROUNDS + 1):
+    ranks, moving = restarts, not arcs.isEmpty()
+    while moving:
+        before = ranks.withColumnRenamed("rank", "rank_before")
+        for _ in range(ROUNDS_PER_WRITE):
             passed = arcs.join(ranks, ["kind", "host"]).select(
                 "kind", F.col("next").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
             )
             ranks = passed.unionByName(restarts).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-            if done % ROUNDS_PER_WRITE == 0:
-                ranks = materialize(ranks, "host-ranks")
+        ranks = materialize(ranks, "host-ranks")
+        grown = F.col("rank") > F.coalesce("rank_before", F.lit(0.0)) * (1 + SETTLED)
+        moving = not ranks.join(before, ["kind", "host"], "left").where(grown).isEmpty()
     rank_of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
-    # Rounding keeps verdicts the same whatever the order of the sums.
-    return ranks.groupBy("host").agg(*(F.round(rank_of(kind), 9).alias(kind) for kind in ("trust", "distrust")))
+    # Seven significant digits are the same whatever the order of the sums, and keep small ranks.
+    digits = lambda rank: F.format_string("%.6e", rank).cast("double")
+    return ranks.groupBy("host").agg(*(digits(rank_of(kind)).alias(kind) for kind in ("trust", "distrust")))

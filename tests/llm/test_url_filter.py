@@ -41,5 +41,16 @@ def test_distrust_runs_back_along_links_and_trust_forward(spark):
     assert found[4][3] == "allow"
 
 
+def test_distrust_reaches_far_hosts_and_those_behind_hubs(spark):
+    hosts = [f"h{i}.com" for i in range(20)] + ["bad.net"]
+    links = [(a, b, 10**10) for a, b in zip(hosts, hosts[1:])] + [("small.com", "bad.net", 1)]
+    pages = [(i, f"http://{host}/spam") for i, host in enumerate([*hosts, "small.com", "apart.com"])]
+    result = judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string"), rule_table(spark, RULES),
+        spark.createDataFrame(links, "source string, target string, links long"),
+    )
+    assert {r.host for r in result.collect() if r.verdict == "allow"} == {"apart.com"}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
