@@ -9,6 +9,7 @@ link, so a word is counted in one pass over its characters and no piece is built
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import in_small_batches
 
 WORD_END = "</w>"
-# Splits a word as the tokenizer file's own pattern does; white space is gone by then.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+# The tokenizer file's own pattern. Words still hold white space beyond ASCII, which is no token.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Distinct words remembered in one Python worker before it starts anew.
 MOST_WORDS = 500_000
 END, WIDTH, NOWHERE = 256, 257, -1
@@ -118,7 +119,7 @@ class TextCounter:
 
     def _count(self, word: bytes) -> int:
         if (found := self.known.get(word)) is None:
-            parts = PARTS.findall(word.decode().lower())
+            parts = PARTS.findall(unicodedata.normalize("NFC", word.decode()).lower())
             found = self.known[word] = sum(self.counter.count(part.encode()) for part in parts)
         return found
 

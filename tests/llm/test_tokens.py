@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.packing import SumOfSquaresPacker, pack_documents
-from starloom.llm.token_counts import END, LongestMatchCounter, count_tokens
+from starloom.llm.token_counts import END, LongestMatchCounter, TextCounter, count_tokens
 from starloom.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
 from starloom.llm.word_tokens import WordTokenizer
 from starloom.session import fresh_path
@@ -116,3 +116,9 @@ def test_token_counts_of_documents(docs, path):
     assert counts[100] == counts[99] == counts[98] == 0
     assert counts[None] == sum(longest(w + "</w>") for w in ["plain", "words", ",", "and", "more", "words", "."])
     assert counts[92] == 5_000 * longest("word</w>")
+
+
+def test_wide_spaces_and_split_accents_add_no_tokens(path):
+    count = TextCounter(path)
+    assert count("a\u00a0b\u3000\u2003c".encode()) == count(b"a b c")
+    assert count("e\u0301te\u0301".encode()) == count("\u00e9t\u00e9".encode())
