@@ -58,12 +58,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write `df` to a fresh work table and read it back, cutting the lineage.
 
     Used where later steps must see exactly the same rows (surrogate keys,
-    overwrites of the tables a result was computed from).
+    overwrites of the tables a result was computed from). `options` go to the
+    Parquet writer.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
