@@ -7,13 +7,18 @@ per document, page, vector or match.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    line_dedup, mixing, packing, quality, simhash, token_counts, token_files, url_filter, vector_dedup, vector_search,
+    line_dedup, mixing, packing, quality, simhash, token_alignment, token_counts, token_files, toxicity,
+    url_filter, vector_dedup, vector_search,
 )
 from starloom.session import fresh_path, materialize
 
@@ -26,6 +31,7 @@ URL_RULES = [
 ]
 # Documents that score lower are taken for bad ones.
 LEAST_QUALITY = 0.3
+LEAST_TOXICITY = 0.5
 MIX_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
@@ -125,3 +131,37 @@ def pack(docs: DataFrame) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens under greedy longest-match word pieces."""
     return token_counts.count_tokens(table(spark, folder, "documents"), word_tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document: tokens, groups and
+    links, how usual its links are in the corpus, and a checksum of its groups."""
+    a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+
+    @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string")
+    def digest(a_ids: pd.Series, b_ids: pd.Series, a_counts: pd.Series, b_counts: pd.Series, links: pd.Series) -> pd.DataFrame:
+        rows = []
+        for *fields, row_links in zip(a_ids, b_ids, a_counts, b_counts, links):
+            text = token_alignment.groups_text(*(np.frombuffer(field, "<u4") for field in fields))
+            sizes = [len(field) // 4 for field in fields[:3]]
+            rows.append((*sizes, len(row_links) // 8, hashlib.sha256(text.encode()).hexdigest() if text else ""))
+        return pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+
+    aligned = token_alignment.align_tokenizers(table(spark, folder, "documents"), a_path, b_path)
+    digested = aligned.select("id", "links", digest("a_ids", "b_ids", "a_counts", "b_counts", "links").alias("digest"))
+    # Written once, without the token ids: the corpus-wide counts need a second pass over the links.
+    linked = materialize(digested.select(F.col("id").alias("doc_id"), "digest.*", "links"), "token-links", compression="zstd")
+    b_size = sentencepiece.SentencePieceProcessor(model_file=b_path).get_piece_size()
+    totals = token_alignment.link_totals(linked, token_alignment.count_links(linked, b_size))
+    return totals.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and whether it counts as toxic, learnt from the labelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs.where(~quality.held_out(F.col("doc_id"))), table(spark, folder, "labels"))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= LEAST_TOXICITY).cast("int").alias("predicted"),
+    )
