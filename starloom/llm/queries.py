@@ -149,8 +149,10 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
     aligned = token_alignment.align_tokenizers(table(spark, folder, "documents"), a_path, b_path)
     digested = aligned.select("id", "links", digest("a_ids", "b_ids", "a_counts", "b_counts", "links").alias("digest"))
-    # Written once, without the token ids: the corpus-wide counts need a second pass over the links.
-    linked = materialize(digested.select(F.col("id").alias("doc_id"), "digest.*", "links"), "token-links", compression="zstd")
+    # Written once, without the token ids: the corpus-wide counts need a second pass over the
+    # links. Small row groups keep little of them in an executor's memory.
+    linked = digested.select(F.col("id").alias("doc_id"), "digest.*", "links")
+    linked = materialize(linked, "token-links", **{"compression": "zstd", "parquet.block.size": str(16 << 20)})
     b_size = sentencepiece.SentencePieceProcessor(model_file=b_path).get_piece_size()
     totals = token_alignment.link_totals(linked, token_alignment.count_links(linked, b_size))
     return totals.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -29,8 +29,8 @@ from starloom.llm.token_counts import byte_symbols
 # Neither tokenizer has tokens that reach over a single space between other characters.
 WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
 # Distinct words remembered in one Python worker before it starts anew.
-MOST_WORDS = 500_000
-SLICE_BYTES = 2 << 20
+MOST_WORDS = 200_000
+SLICE_BYTES = 1 << 19
 ENDS, OVERLAPS, GROUPS = "ends", "overlaps", "groups"
 FIELDS = ("a_ids", "b_ids", "a_counts", "b_counts", "links")
 
