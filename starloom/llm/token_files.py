@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import in_small_batches, slices_by_bytes
 from starloom.llm.word_tokens import word_tokenizer
+from starloom.session import fresh_path
 
 SLICE_BYTES = 1 << 19
 # For each control byte, which bytes of its four little-endian ranks are stored.
@@ -49,61 +50,75 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append `end_id` to each, and write a new token `folder`.
 
-    Texts are tokenised twice, once to count ids and once to write them, which
-    costs less than keeping the ids of the whole corpus in between. A null text
-    counts as empty; null ids come first; rows that share an id are all kept.
-    The tokenizer must be fit for WordTokenizer.
+    Texts are tokenised once. Their ids, two bytes each for vocabularies of up to
+    65,536 tokens, go to a work table, from which ids are counted and documents
+    put in order. A null text counts as empty; null ids come first; rows that
+    share an id are all kept. The tokenizer must be fit for WordTokenizer.
     """
-    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rank_table(texts, tokenizer_path, end_id).write.parquet(f"{folder}/ranks")
-    ranks = docs.sparkSession.read.parquet(f"{folder}/ranks").toPandas()  # one row per token of the vocabulary at most
+    spark = docs.sparkSession
+    coded_path = fresh_path(spark, "token-ids")
+    _coded(docs, tokenizer_path, end_id, id_col, text_col).write.option("compression", "zstd").parquet(coded_path)
+    coded = spark.read.parquet(coded_path)
+    rank_table(coded).write.parquet(f"{folder}/ranks")
+    ranks = spark.read.parquet(f"{folder}/ranks").toPandas()  # one row per token of the vocabulary at most
     rank_of = np.zeros(ranks["token_id"].max() + 1 if len(ranks) else 1, np.uint32)
     rank_of[ranks["token_id"]] = ranks["rank"]
-    shared = docs.sparkSession.sparkContext.broadcast(rank_of)
+    shared = spark.sparkContext.broadcast(rank_of)
 
     def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, shard = 0, TaskContext.get().partitionId()
-        for rows, ids, lengths in _encoded(frames, tokenizer_path, end_id):
+        for frame in frames:
+            rows = [np.frombuffer(ids, f"<u{width}") for ids, width in zip(frame["ids"], frame["width"])]
+            lengths = np.fromiter(map(len, rows), np.int64, len(rows))
             ends = np.cumsum(lengths)
-            pairs = [encode_ranks(part) for part in np.split(shared.value[ids], ends[:-1])]
+            pairs = [encode_ranks(shared.value[ids]) for ids in rows]
             yield pd.DataFrame(
                 {
-                    "shard": shard, "id": rows["id"], "shard_start": start + ends - lengths, "n_tokens": lengths,
+                    "shard": shard, "id": frame["id"], "shard_start": start + ends - lengths, "n_tokens": lengths,
                     "control": [control for control, _ in pairs], "data": [data for _, data in pairs],
                 }
             )
-            start += int(ends[-1])
+            start += int(lengths.sum())
 
-    kind = dict(texts.dtypes)["id"]
-    texts.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(
+    kind = dict(coded.dtypes)["id"]
+    coded.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(
         encode, f"shard int, id {kind}, shard_start long, n_tokens long, control binary, data binary"
-    ).write.parquet(f"{folder}/documents")
+    ).write.option("compression", "zstd").parquet(f"{folder}/documents")
+
 
+def _coded(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """`id`, token `ids` as little-endian integers of `width` bytes, for every row."""
 
-def _encoded(frames: Iterable[pd.DataFrame], tokenizer_path: str, end_id: int):
-    """Slices of the frames with their texts' ids in a row and the number of ids per text."""
-    tokenizer = word_tokenizer(tokenizer_path)
-    for frame in frames:
-        texts = [text or b"" for text in frame["text"]]
-        for part in slices_by_bytes(texts, SLICE_BYTES):
-            ids, lengths = tokenizer.encode(texts[part])
-            yield frame.iloc[part], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+    def code(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = word_tokenizer(tokenizer_path)
+        for frame in frames:
+            texts = [text or b"" for text in frame["text"]]
+            for part in slices_by_bytes(texts, SLICE_BYTES):
+                ids, lengths = tokenizer.encode(texts[part])
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                ends = np.cumsum(lengths + 1)
+                cut = [ids[start:end].tobytes() for start, end in zip(ends - lengths - 1, ends)]
+                yield pd.DataFrame({"id": frame["id"].iloc[part], "width": ids.itemsize, "ids": cut})
+
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return texts.mapInPandas(code, f"id {dict(texts.dtypes)['id']}, width int, ids binary")
 
 
-def rank_table(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`rank` of every `token_id` in the corpus, from 0, most frequent first."""
+def rank_table(coded: DataFrame) -> DataFrame:
+    """`rank` of every `token_id` in the coded corpus, from 0, most frequent first."""
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(0, np.int64)
-        for _, ids, _ in _encoded(frames, tokenizer_path, end_id):
-            found = np.bincount(ids, minlength=len(totals))
-            found[: len(totals)] += totals
-            totals = found
+        for frame in frames:
+            for width, same in frame.groupby("width"):
+                found = np.bincount(np.frombuffer(b"".join(same["ids"]), f"<u{width}"), minlength=len(totals))
+                found[: len(totals)] += totals
+                totals = found
         seen = np.flatnonzero(totals)
         yield pd.DataFrame({"token_id": seen, "times": totals[seen]})
 
-    counts = texts.mapInPandas(count, "token_id int, times long").groupBy("token_id").agg(F.sum("times").alias("times"))
-
+    counts = coded.select("width", "ids").mapInPandas(count, "token_id int, times long")
+    counts = counts.groupBy("token_id").agg(F.sum("times").alias("times"))
     # The window sees no more rows than the vocabulary has tokens.
     order = Window.orderBy(F.desc("times"), "token_id")
     return counts.select((F.row_number().over(order) - 1).alias("rank"), "token_id")
