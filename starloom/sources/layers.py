@@ -9,11 +9,6 @@ leaves the previous version current.
 Fact tables are written in batch partitions instead (`load_batch=<id>`), with
 dynamic partition overwrite, so a rerun of a batch replaces only that batch
 and appends never copy the table.
-
-A warehouse can branch from a base warehouse: it reads the base's tables
-until it writes its own version (or its own batch of the same id), and never
-writes into the base. Branches let a trial run or a what-if load start from a
-loaded warehouse without copying it.
 """
 
 from __future__ import annotations
@@ -101,6 +96,13 @@ class Warehouse:
          .partitionBy(batch_col)
          .parquet(self.path(layer, table)))
 
+    def replace_batch(self, df: DataFrame, layer: str, table: str, batch: str, batch_col: str = "load_batch") -> DataFrame:
+        """Write `df` as one whole batch, in place of what it held before, also where
+        nothing is left to write. Returns the batch read back."""
+        path = f"{self.path(layer, table)}/{batch_col}={batch}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def batch_ids(self, layer: str, table: str, batch_col: str = "load_batch") -> list[str]:
         """Ids of the batches written."""
         head = f"{batch_col}="

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.sources.schemas import TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -27,7 +27,7 @@ def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -
     order with the declared types; otherwise the table is rejected. That reads
     one footer per file.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = TABLE_SCHEMAS[name]
     path = source_path(root, name)
     for file in spark.read.schema(declared).parquet(path).inputFiles() if check else ():
         found = spark.read.parquet(file).schema
@@ -51,7 +51,7 @@ class Sources:
         from starloom.sources.conform import conform
 
         out = cls(spark, None)
-        out._frames = {n: conform(df, SOURCE_SCHEMAS[n]) for n, df in frames.items()}
+        out._frames = {n: conform(df, TABLE_SCHEMAS[n]) for n, df in frames.items()}
         return out
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -52,6 +52,27 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Change logs of the other master tables. Each row states the full new values of one
+# member; vendors and categories share one log, told apart by `master`.
+CHANGE_LOG_SCHEMAS: dict[str, T.StructType] = {
+    "shopper_update": _schema(
+        ("change_id", T.LongType()), ("customerid", _S), ("changed_at", T.TimestampNTZType()),
+        ("customername", _S), ("customerzip", _S),
+    ),
+    "store_update": _schema(
+        ("change_id", T.LongType()), ("storeid", _S), ("changed_at", T.TimestampNTZType()),
+        ("storezip", _S), ("regionid", _S),
+    ),
+    "rentalproducts_update": _schema(
+        ("change_id", T.LongType()), ("productid", _S), ("changed_at", T.TimestampNTZType()), ("productname", _S),
+        ("vendorid", _S), ("categoryid", _S), ("productpricedaily", PRICE), ("productpriceweekly", PRICE),
+    ),
+    "name_update": _schema(
+        ("change_id", T.LongType()), ("master", _S), ("memberid", _S), ("changed_at", T.TimestampNTZType()), ("membername", _S),
+    ),
+}
+TABLE_SCHEMAS = SOURCE_SCHEMAS | CHANGE_LOG_SCHEMAS
+
 # Declared primary keys: the first column, except for the two line tables.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     name: (schema.fieldNames()[0],) for name, schema in SOURCE_SCHEMAS.items()

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.sql import reference_sql
 
 
@@ -47,7 +47,7 @@ def spark():
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
+    for name in TABLE_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
