@@ -155,6 +155,8 @@ def resolve_keys_point_in_time(lines: DataFrame, dims: Dims, versions: DataFrame
     """
     start = date_lit(calendar_start)
     end = date_lit(params.calendar_end(calendar_start, calendar_days))
+    # Versions that a late-logged change made void cover no day; they are kept for old keys only.
+    versions = versions.where("valid_from <= valid_until")
     first = versions.groupBy("product_id", "product_type").agg(F.min("valid_from").alias("__first"))
     v = versions.join(first, ["product_id", "product_type"]).withColumns({
         "__from": F.greatest(F.when(F.col("valid_from") == F.col("__first"), start).otherwise(F.col("valid_from")), start),

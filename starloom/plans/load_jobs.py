@@ -70,11 +70,10 @@ def extract_since_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_missing_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Visible lines of 2016-07-01 not among the lines staged by the runs
-    before it (all lines of headers delivered before that day)."""
-    src = Sources(spark, root)
-    staged_lines = facts.revenue_lines(src, pl.day_start(RUN_DAY))
-    return pl.missing_lines(_visible_lines(src), staged_lines)
+    """Visible lines of 2016-07-01 that are not in the staged fact. Older lines that
+    still wait for a member are among them, because they were never staged."""
+    src, wh = _prior_state(spark, root)
+    return pl.missing_lines(_visible_lines(src), pl.Layers(src, wh).staged_fact())
 
 
 def stage_new_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +145,18 @@ def product_scd2_run(spark: SparkSession, root: str, as_of: _dt.date = SCD2_DAY)
 
 # The daily run --------------------------------------------------------------------
 
-def daily_warehouse_run(spark: SparkSession, root: str, day: _dt.date = RUN_DAY) -> DataFrame:
-    """The run of `day` after a first load on 2013-01-01 and daily runs up to
-    the day before (the earlier days run as one catch-up job)."""
+def run_after_daily_loads(spark: SparkSession, root: str, day: _dt.date) -> tuple[Warehouse, DataFrame]:
+    """The warehouse after the run of `day`, which follows a first load on 2013-01-01 and daily
+    runs up to the day before (as one catch-up job), and the rows that run appended."""
     src = Sources(spark, root)
     wh = Warehouse(spark, fresh_path(spark, "warehouse"))
     first = params.FIRST_LOAD_DATE
     pl.initial_warehouse(src, wh, visible_before=pl.day_start(first + _dt.timedelta(days=1)))
     pl.run_daily(src, wh, first + _dt.timedelta(days=1), day - _dt.timedelta(days=1))
-    appended = pl.run_daily(src, wh, day)
+    return wh, pl.run_daily(src, wh, day)
+
+
+def daily_warehouse_run(spark: SparkSession, root: str, day: _dt.date = RUN_DAY) -> DataFrame:
+    """The fact rows that the run of `day` appended."""
+    _, appended = run_after_daily_loads(spark, root, day)
     return appended.select(*REVENUE_LINE_COLUMNS, "product_version_from")

@@ -11,7 +11,7 @@ Layout under a warehouse root (see `sources.layers.Warehouse`):
   with dynamic partition overwrite, so rerunning a day replaces that day's
   rows instead of adding them.
 * `fact_category` and `snapshot_daily_store` are partitioned by `month_year`;
-  a run recomputes only the months its new facts touch.
+  a run recomputes only the store-days its new facts touch.
 
 A run computes its batch against the other batches only and stores it in a
 work table before touching the tables it was computed from. A run stopped at
@@ -41,6 +41,7 @@ from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS, REVENUE_LINE_KEY
 
 FACT = "fact_revenue"
+SNAPSHOT = "snapshot_daily_store"
 BATCH = "load_batch"
 INITIAL_BATCH = "initial"
 KEY_COLUMNS = ("calendar_key", "store_key", "customer_key", "product_key")
@@ -284,7 +285,7 @@ def _after_first_version(lines: DataFrame, versions: DataFrame, last_day: _dt.da
     """A line waits until its product has a version: its run day is at least
     the day the product's first version opens; lines of products without a
     version by `last_day` stay out."""
-    first = versions.groupBy("product_id", F.col("product_type").alias("__ptype")) \
+    first = versions.where("valid_from <= valid_until").groupBy("product_id", F.col("product_type").alias("__ptype")) \
         .agg(F.min("valid_from").alias("__first"))
     out = (lines.withColumn("__ptype", member_type("revenue_type")).join(first, ["product_id", "__ptype"])
            .withColumn("__load_day", F.greatest(F.col("__load_day"), F.col("__first")))
@@ -403,18 +404,40 @@ def in_months(fact: DataFrame, rows: DataFrame) -> DataFrame:
     return fact.where(F.col("month_year").isin(labels))
 
 
-def refresh_aggregates(layers: Layers, months: DataFrame | None = None) -> None:
-    """Recompute the category fact and the full snapshot for the given months
-    (all months when None), replacing only those month partitions."""
-    fact = layers.warehouse_fact()
-    if months is not None:
-        fact = in_months(fact, months)
-    rich = fact_with_members(layers, fact)
-    month = lambda df: df.withColumn("month_year", month_label("tdate"))
-    for table, df in (("fact_category", month(snap.category_fact(rich))),
-                      ("snapshot_daily_store", month(snap.full_snapshot(rich)))):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_year").parquet(layers.wh.path(WAREHOUSE, table)))
+def _aggregates(rich: DataFrame) -> dict[str, DataFrame]:
+    tables = {"fact_category": snap.category_fact(rich), SNAPSHOT: snap.full_snapshot(rich)}
+    return {name: df.withColumn("month_year", month_label("tdate")) for name, df in tables.items()}
+
+
+def _write_months(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Replace the months in `rows`, each written by few tasks."""
+    wh.write_batches(rows.repartitionByRange("month_year", "store_id", "tdate"), WAREHOUSE, table, "month_year")
+
+
+def refresh_aggregates(layers: Layers, appended: DataFrame | None = None) -> None:
+    """Bring the category fact and the full snapshot level with the fact.
+
+    Without `appended` both are computed anew. With it, only the store-days of these
+    rows are, from all their facts; the other store-days of the same months are
+    copied as they stand.
+    """
+    wh, fact = layers.wh, layers.warehouse_fact()
+    stored = all(wh.has_batches(WAREHOUSE, name, "month_year") for name in ("fact_category", SNAPSHOT))
+    if appended is None or not stored:
+        for table, rows in _aggregates(fact_with_members(layers, fact)).items():
+            _write_months(wh, table, rows)
+        return
+    touched = materialize(appended.select(*snap.STORE_DAY, "month_year").distinct(), "touched-store-days")
+    days = touched.select(*snap.STORE_DAY)
+    own = in_months(fact, touched).join(days, list(snap.STORE_DAY), "left_semi")
+    for table, rows in _aggregates(fact_with_members(layers, own)).items():
+        kept = in_months(wh.read_batches(WAREHOUSE, table, "month_year"), touched).join(days, list(snap.STORE_DAY), "left_anti")
+        _write_months(wh, table, materialize(kept.unionByName(rows.select(*kept.columns)), "refreshed-months"))
+
+
+def stored_snapshot(wh: Warehouse) -> DataFrame:
+    """The daily store snapshot as it stands in the warehouse."""
+    return wh.read_batches(WAREHOUSE, SNAPSHOT, "month_year").select(*snap.SNAPSHOT_COLUMNS)
 
 
 # The daily run ------------------------------------------------------------------
@@ -447,7 +470,7 @@ def run_daily(src: Sources, wh: Warehouse, day: _dt.date, last_day: _dt.date | N
     """One repeatable daily run (or a catch-up over `day`..`last_day`):
     product history first, then the facts of newly visible lines keyed to the
     product version valid on their date, then the category fact and snapshot
-    of the months the new facts touch. Returns the appended fact rows."""
+    of the store-days the new facts touch. Returns the appended fact rows."""
     layers = Layers(src, wh)
     publish_product_history(layers, last_day or day)
     result = refresh_facts(src, wh, day, last_day, point_in_time=True)

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.facts import revenue_lines
 from starloom.operators.history import price_periods, product_history
 from starloom.plans import jobs
 from starloom.plans import pipelines as pl
@@ -93,3 +94,43 @@ def test_jobs_see_new_rows_and_check_every_file(spark):
 def test_first_load_without_any_resolvable_line(spark):
     src = sources(spark, []).override(soldvia=spark.createDataFrame([("P9", "T1", 1)], SOURCE_SCHEMAS["soldvia"]))
     assert pl.initial_load(src, Warehouse(spark, fresh_path(spark, "empty"))).count() == 0
+
+
+def test_refresh_renews_only_touched_store_days(spark):
+    wh = Warehouse(spark, fresh_path(spark, "touched"))
+    src = sources(spark, [])
+    pl.initial_warehouse(src, wh, visible_before=_at("2013-01-04"))
+    # Marked rows show which store-days a run leaves alone.
+    marked = wh.read_batches(WAREHOUSE, pl.SNAPSHOT, "month_year").withColumn("num_transactions", F.lit(99).cast("bigint"))
+    wh.write_batches(spark.createDataFrame(marked.collect(), marked.schema), WAREHOUSE, pl.SNAPSHOT, "month_year")
+    late = ("T9", "C1", "S1", day("2013-01-02"), _at("2013-01-04"))
+    headers = src["salestransaction"].unionByName(spark.createDataFrame([late], SOURCE_SCHEMAS["salestransaction"]))
+    sold = src["soldvia"].unionByName(spark.createDataFrame([("P1", "T9", 2)], SOURCE_SCHEMAS["soldvia"]))
+    for _ in range(2):
+        pl.run_daily(src.override(salestransaction=headers, soldvia=sold), wh, day("2013-01-04"))
+        found = {r.tdate.day: (r.num_transactions, r.total_revenue) for r in pl.stored_snapshot(wh).collect()}
+        assert found == {1: (99, D("55.00")), 2: (2, D("155.00")), 3: (99, D("55.00")), 4: (1, D("55.00"))}
+
+
+def test_sale_loads_after_a_late_change_voids_the_first_version(spark):
+    src = sources(spark, [(1, "P9", _at("2013-01-03"), "Tent", D("9.00"), "V1", "FW")])
+    src = src.override(
+        product=src["product"].unionByName(spark.createDataFrame([("P9", "Tent", D("9.00"), "V0", "FW")], SOURCE_SCHEMAS["product"])),
+        soldvia=spark.createDataFrame([("P9", "T5", 1)], SOURCE_SCHEMAS["soldvia"]))
+    wh = Warehouse(spark, fresh_path(spark, "void"))
+    pl.initial_warehouse(src, wh, visible_before=_at("2013-01-02"))
+    pl.run_daily(src, wh, day("2013-01-03"))
+    later = [(1, "P9", _at("2013-01-03"), "Tent", D("9.00"), "V1", "FW"),
+             (2, "P9", dt.datetime(2013, 1, 3, 12), "Tent", D("9.00"), "V0", "FW"), (3, "P9", _at("2013-01-07"), "Tent", D("9.00"), "V1", "FW")]
+    changed = src.override(product_update=spark.createDataFrame(later, SOURCE_SCHEMAS["product_update"]))
+    pl.run_daily(changed, wh, day("2013-01-08"))
+    assert [(r.tid, r.product_version_from) for r in pl.Layers(changed, wh).warehouse_fact().collect()] == [("T5", day("2013-01-07"))]
+
+
+def test_lines_without_a_member_stay_missing(spark):
+    """An old line of an unknown customer is never staged, so it is extracted again every day."""
+    src = sources(spark, [])
+    shopper = src["shopper"].where("customerid <> 'C1'")
+    wh = Warehouse(spark, fresh_path(spark, "missing"))
+    pl.initial_load(src.override(shopper=shopper), wh)
+    assert pl.missing_lines(revenue_lines(src), pl.Layers(src, wh).staged_fact()).count() == 16
