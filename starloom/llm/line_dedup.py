@@ -13,6 +13,8 @@ MOST_SHARE = 0.02
 LEAST_PAGES = 2
 # Hashes in which two pages must agree to count as copies.
 COPY_HASHES = 4
+# Alike pages that differ are a site's template, not copies, if there are this many and they outnumber the rest.
+TEMPLATE_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -35,19 +37,30 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str, most_share
     """Per site, the hashes of its boilerplate lines: `site`, `lines`.
 
     Copies and near copies of a page count once, so they don't turn its lines
-    into boilerplate. Blank lines never count. A site without a name is a
+    into boilerplate. Where near copies are most of a site, what they share is its
+    template (a long menu around a line or two), and only exact copies count once. Blank lines never count. A site without a name is a
     site of its own. No more than (lines of an average page and its copies) /
     `most_share` lines of a site can pass the threshold, which bounds each array.
     """
     text = F.col(text_col)
     keys = F.transform(F.filter(F.split(text, "\n"), lambda line: F.trim(line) != ""), _line_key)
     contents = pages.where(text.isNotNull()).select(
-        F.col(site_col).alias("site"), F.split(F.trim(text), r"\s+").alias("words"), F.array_distinct(keys).alias("keys")
+        F.col(site_col).alias("site"), F.split(F.trim(text), r"\s+").alias("words"), F.array_distinct(keys).alias("keys"),
+        F.xxhash64(text).alias("whole"),
     )
     # A null line on every page counts the pages in the same pass.
     marked = F.concat("keys", F.array(F.lit(None).cast("long")))
-    lines = contents.select("site", _copy_key(F.col("words")).alias("page"), marked.alias("keys"))
-    lines = lines.select("site", "page", F.explode("keys").alias("line")).distinct()
+    contents = materialize(
+        contents.select("site", _copy_key(F.col("words")).alias("page"), "whole", marked.alias("keys")), "page-lines"
+    )
+    alike = contents.select("site", "page", "whole").distinct().groupBy("site", "page").agg(F.count("*").alias("n"))
+    sites = alike.groupBy("site").agg(F.sum("n").alias("n_pages"), F.max(F.struct("n", "page")).alias("most"))
+    templates = sites.where((F.col("most.n") >= TEMPLATE_PAGES) & (F.col("most.n") * 2 > F.col("n_pages")))
+    templates = materialize(templates.select(F.col("site").alias("of_site"), F.col("most.page").alias("template")), "site-templates")
+    from_template = F.col("site").eqNullSafe(F.col("of_site")) & (F.col("page") == F.col("template"))
+    counted = contents.join(templates, from_template, "left")
+    page = F.when(F.col("template").isNotNull(), F.col("whole")).otherwise(F.col("page")).alias("page")
+    lines = counted.select("site", page, F.explode("keys").alias("line")).distinct()
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("with_line"))
     counts = materialize(counts.where(F.col("line").isNull() | (F.col("with_line") >= least_pages)), "line-counts")
     totals = counts.where(F.col("line").isNull()).select("site", F.col("with_line").alias("pages"))

@@ -46,5 +46,11 @@ def test_small_sites_lose_their_boilerplate_too(spark):
     assert cleaned(spark, rows) == sorted(((i, text.split("\n")[0]) for i, text, _ in rows), key=repr)
 
 
+def test_sites_that_are_mostly_menu_lose_it_at_every_size(spark):
+    menu = "\n".join(" ".join(f"item{line}x{i}" for i in range(30)) for line in range(10))
+    rows = [(100 * n + i, f"{menu}\nown line {i} of {n}", f"site of {n}") for n in (4, 12, 30) for i in range(n)]
+    assert cleaned(spark, rows) == sorted(((i, text.split("\n")[-1]) for i, text, _ in rows), key=repr)
+
+
 def test_no_documents(spark):
     assert cleaned(spark, []) == []
