@@ -29,8 +29,9 @@ from starloom.llm.token_counts import byte_symbols
 # Neither tokenizer has tokens that reach over a single space between other characters.
 WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
 # Distinct words remembered in one Python worker before it starts anew.
-MOST_WORDS = 200_000
+MOST_WORDS = 300_000
 SLICE_BYTES = 1 << 19
+MARKS = frozenset(".,;:!?")
 ENDS, OVERLAPS, GROUPS = "ends", "overlaps", "groups"
 FIELDS = ("a_ids", "b_ids", "a_counts", "b_counts", "links")
 
@@ -105,7 +106,9 @@ class WordAligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.kind = kind
+        self.a_model = self.a.model
         symbols = byte_symbols()
+        self.space = next(symbol for symbol, byte in symbols.items() if byte == 32)
         with open(a_path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         self.a_bytes = {i: bytes(symbols[c] for c in token if c in symbols) for token, i in vocabulary.items()}
@@ -113,6 +116,9 @@ class WordAligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
         self.forget()
 
     def forget(self) -> None:
@@ -121,21 +127,29 @@ class WordAligner:
         self.values = {name: np.zeros(0, np.uint64 if name == "links" else np.uint32) for name in FIELDS}
         self.ends = {name: np.zeros(1, np.int64) for name in FIELDS}
 
+    def encode_a(self, word: str) -> list[int]:
+        """Ids of a space and the word. Most words are ASCII letters with at most one mark
+        behind them; there the places to cut are clear, and the model alone decides."""
+        letters, mark = (word[:-1], word[-1:]) if word[-1:] in MARKS else (word, "")
+        if not (letters.isascii() and letters.isalpha()):
+            return self.a.encode(f" {word}", add_special_tokens=False).ids
+        tokens = self.a_model.tokenize(self.space + letters)
+        return [token.id for token in (tokens + self.a_model.tokenize(mark) if mark else tokens)]
+
     def learn(self, words: list[str]) -> None:
         """Align new words, all of them in one row of bytes."""
         a_ids, b_ids, whole = [], [], []
         for word, b in zip(words, self.b.encode(words, num_threads=1)):
-            text = f" {word}"
-            a = self.a.encode(text, add_special_tokens=False).ids
-            raw = text.encode()
+            a = self.encode_a(word)
+            raw = f" {word}".encode()
             same = b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
             whole.append(same)
             a_ids.append(a if same else [])
             b_ids.append(b if same else [])
         lengths = {"a_ids": list(map(len, a_ids)), "b_ids": list(map(len, b_ids))}
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a_ids.tolist()], dtype=np.int64)
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b_ids.tolist()], dtype=np.int64)
+        a_ends = np.cumsum(self.a_sizes[a_ids])
+        b_ends = np.cumsum(self.b_sizes[b_ids])
         a, b = group_tokens(a_ends, b_ends)
         rows, columns = linked_tokens(a, b, self.kind)
         found = {
