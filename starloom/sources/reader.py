@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.sources.schemas import TABLE_SCHEMAS
 
@@ -20,6 +28,40 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+# Fewer files than this are looked at without starting tasks for them.
+FILES_PER_TASK = 50
+
+
+def _unlike(files: Iterator[pd.DataFrame], declared: list[tuple[str, str]]) -> Iterator[pd.DataFrame]:
+    """The files whose footer shows another shape, or that only Spark can open."""
+    def fits(file: str) -> bool:
+        try:
+            system, path = pa.fs.FileSystem.from_uri(file)
+            found = from_arrow_schema(pq.read_schema(path, filesystem=system), prefer_timestamp_ntz=True)
+        except Exception:  # whatever is wrong with the file, Spark's own reader will say so
+            return False
+        return _shape(found) == declared
+    for batch in files:
+        yield batch[~batch["file"].map(fits).astype(bool)]
+
+
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise `SchemaMismatch` if a file has other columns than `declared`, in another order or of other types.
+
+    Tasks read the footers of many files side by side; Spark's reader then judges
+    those that stood out.
+    """
+    shape = _shape(declared)
+    if len(files) > FILES_PER_TASK:
+        tasks = -(-len(files) // FILES_PER_TASK)
+        names = spark.createDataFrame(pd.DataFrame({"file": files})).repartition(tasks)
+        files = [r.file for r in names.mapInPandas(lambda part: _unlike(part, shape), "file string").collect()]
+    for file in files:
+        found = _shape(spark.read.parquet(unquote(file)).schema)  # files are listed as URIs, but read by path
+        if found != shape:
+            raise SchemaMismatch(f"{file}: expected {shape}, found {found}")
+
+
 def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read source table `name` from folder `root` with its declared schema.
 
@@ -28,12 +70,10 @@ def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -
     one footer per file.
     """
     declared = TABLE_SCHEMAS[name]
-    path = source_path(root, name)
-    for file in spark.read.schema(declared).parquet(path).inputFiles() if check else ():
-        found = spark.read.parquet(file).schema
-        if _shape(found) != _shape(declared):
-            raise SchemaMismatch(f"{file}: expected {_shape(declared)}, found {_shape(found)}")
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(source_path(root, name))
+    if check:
+        check_files(spark, rows.inputFiles(), declared)
+    return rows
 
 
 class Sources:
