@@ -414,6 +414,16 @@ def _write_months(wh: Warehouse, table: str, rows: DataFrame) -> None:
     wh.write_batches(rows.repartitionByRange("month_year", "store_id", "tdate"), WAREHOUSE, table, "month_year")
 
 
+def replace_store_days(wh: Warehouse, table: str, rows: DataFrame, touched: DataFrame) -> None:
+    """Put `rows`, the new rows of the `touched` store-days, in place of their old ones; the other
+    store-days of the same months are copied as they stand."""
+    if wh.has_batches(WAREHOUSE, table, "month_year"):
+        stored = in_months(wh.read_batches(WAREHOUSE, table, "month_year"), touched)
+        kept = stored.join(touched.select(*snap.STORE_DAY), list(snap.STORE_DAY), "left_anti")
+        rows = materialize(kept.unionByName(rows.select(*kept.columns)), "refreshed-months")
+    _write_months(wh, table, rows)
+
+
 def refresh_aggregates(layers: Layers, appended: DataFrame | None = None) -> None:
     """Bring the category fact and the full snapshot level with the fact.
 
@@ -431,8 +441,7 @@ def refresh_aggregates(layers: Layers, appended: DataFrame | None = None) -> Non
     days = touched.select(*snap.STORE_DAY)
     own = in_months(fact, touched).join(days, list(snap.STORE_DAY), "left_semi")
     for table, rows in _aggregates(fact_with_members(layers, own)).items():
-        kept = in_months(wh.read_batches(WAREHOUSE, table, "month_year"), touched).join(days, list(snap.STORE_DAY), "left_anti")
-        _write_months(wh, table, materialize(kept.unionByName(rows.select(*kept.columns)), "refreshed-months"))
+        replace_store_days(wh, table, rows, touched)
 
 
 def stored_snapshot(wh: Warehouse) -> DataFrame:

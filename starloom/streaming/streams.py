@@ -1,141 +1,179 @@
 """Structured Streaming loads of line files, receipt headers and the product
 change log.
 
-Each stream reads Parquet files as they land in a folder, processes every
-micro-batch with `foreachBatch`, and records consumed files in its checkpoint,
-so a stopped stream resumes where it left off. Work done per batch is keyed:
-
-* line files: exact repeats of lines already seen are dropped; the
-  (receipt, product) groups the batch touches are recomputed from every line
-  seen so far and their fact rows rewritten, so a group split across files
-  ends up with the same revenue as a batch load;
-* headers: a receipt's row is kept unless an earlier delivery is known;
-* change log: the products a batch touches get their history replayed from
-  all log rows seen so far, so late-logged changes revise earlier history.
-
-Batch outputs go to `EpochTable`s (one partition per batch id), so replaying
-a batch after a failure rewrites its own partition and nothing is counted
-twice. Runs use `trigger(availableNow=True)`: they process every file present
-and stop.
+Each stream reads Parquet files as they land in a folder and records consumed
+files in its checkpoint, so a stopped stream resumes where it left off. Runs
+use `trigger(availableNow=True)`: they process every file present and stop.
+
+Lines and headers are streaming aggregates, so what was seen of a key stays in
+Spark's state store and a micro-batch reads none of the earlier rows:
+
+* lines: the distinct lines of a (receipt, product); a repeat adds nothing, and
+  a group split over files has the same revenue as in a batch load;
+* headers: the earliest delivery of a receipt.
+
+The state also keeps when a key was first seen. A row is stored in the partition
+of that micro-batch, so a key that changes later finds its old row in one known
+partition, and a micro-batch replayed after a failure replaces its own rows. The
+state grows with the number of keys; large streams should run with Spark's
+RocksDB state store.
+
+The change log is replayed per product from the log rows stored so far, because a
+late-logged change revises all of a product's later versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import extract, facts, history as hist
+from starloom import params
+from starloom.functions.scalar import month_label
+from starloom.operators import facts, history as hist
+from starloom.operators.snapshots import STORE_DAY
+from starloom.plans.pipelines import BATCH, FACT, FACT_COLUMNS, Layers, in_months, replace_store_days, write_warehouse_batch
+from starloom.session import materialize
+from starloom.sources.layers import WAREHOUSE, Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_KEY, SOURCE_SCHEMAS
 from starloom.streaming.epochs import EPOCH, EpochTable
 
-LINE_COLUMNS = ("kind", "productid", "tid", "noofitems", "rentaltype", "duration")
 SOLD, RENTED = "sold", "rented"
+FILES_PER_BATCH = 1000
+HEADERS = "receipt_headers"
+TOTALS = "store_day_totals"
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Files of source table `table` as they land; `folder` may be a pattern."""
+    return (spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder))
+
+
+def run_stream(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Process every file present, then stop."""
+    (rows.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def _null_safe_anti(df: DataFrame, seen: DataFrame | None, columns: tuple[str, ...]) -> DataFrame:
-    if seen is None:
-        return df
-    s = seen.select(*[F.col(c).alias(f"__s_{c}") for c in columns])
-    cond = None
-    for c in columns:
-        e = F.col(c).eqNullSafe(F.col(f"__s_{c}"))
-        cond = e if cond is None else cond & e
-    return df.join(s, cond, "left_anti")
+def _batch_of(moment: str):
+    """Partition name of the micro-batch that ran at `moment`."""
+    return F.date_format(moment, "'stream-'yyyyMMdd-HHmmssSSS")
 
 
-def line_stream(spark: SparkSession, sold_dir: str, rented_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Sold and rented line files as one stream with a common layout."""
-    def read(folder: str, name: str) -> DataFrame:
-        return (spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(folder))
-    sold = read(sold_dir, "soldvia").select(
-        F.lit(SOLD).alias("kind"), "productid", "tid", "noofitems",
-        F.lit(None).cast("string").alias("rentaltype"), F.lit(None).cast("int").alias("duration"))
-    rented = read(rented_dir, "rentvia").select(
-        F.lit(RENTED).alias("kind"), "productid", "tid", F.lit(None).cast("int").alias("noofitems"),
-        "rentaltype", "duration")
-    return sold.unionByName(rented)
+def with_earlier_rows(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """`rows` and what else the partitions hold that they go to, without the old rows of their keys."""
+    if stored is None:
+        return rows
+    partitions = [r[0] for r in rows.select(BATCH).distinct().collect()]  # at most one for each micro-batch so far
+    new = rows.select(*[F.col(c).alias(f"__{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key]
+    kept = stored.where(F.col(BATCH).isin(partitions)).join(new, same, "left_anti")
+    return materialize(kept.select(*rows.columns).unionByName(rows), "stream-partitions")
 
 
 class FactStream:
-    """Revenue-line files streamed into fact rows and store-day totals.
+    """Sold and rented line files streamed into the revenue fact of warehouse `wh`.
 
-    `resolve` turns revenue lines into fact rows (key lookup against static
-    dimensions); `src` provides the static source tables.
+    `src` provides the static source tables; `resolve` turns revenue lines into
+    fact rows with member keys and `product_version_from`. With `totals`, the
+    revenue and line counts of the store-days a micro-batch touches are renewed too.
+    Batches that other loads wrote to the fact are left as they are, so a line file
+    should go through either the stream or those loads.
     """
 
-    def __init__(self, src: Sources, resolve: Callable[[DataFrame], DataFrame], out_root: str):
-        self.src = src
-        self.spark = src.spark
+    def __init__(self, src: Sources, wh: Warehouse, resolve: Callable[[DataFrame], DataFrame], totals: bool = False):
+        self.layers = Layers(src, wh)
         self.resolve = resolve
-        self.lines = EpochTable(self.spark, f"{out_root}/lines")
-        self.facts = EpochTable(self.spark, f"{out_root}/facts")
-        self.totals = EpochTable(self.spark, f"{out_root}/store_day_totals")
-
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        fresh = _null_safe_anti(batch.select(*LINE_COLUMNS).dropDuplicates(),
-                                self.lines.read_all(before=epoch), LINE_COLUMNS)
-        self.lines.write(fresh, epoch)
-        seen = self.lines.read_all().drop(EPOCH)
-        touched = fresh.select("kind", "tid", "productid").distinct()
-        groups = seen.join(touched, ["kind", "tid", "productid"], "left_semi")
-        sold = groups.where(F.col("kind") == SOLD).select("productid", "tid", "noofitems")
-        rented = groups.where(F.col("kind") == RENTED).select("productid", "tid", "rentaltype", "duration")
-        lines = facts.revenue_lines(self.src.override(soldvia=sold, rentvia=rented))
-        self.facts.write(self.resolve(lines), epoch)
-        # Store-day totals of the store-days whose lines changed in this batch.
-        current = self.facts.read_latest(list(REVENUE_LINE_KEY))
-        days = self.facts.read_all().where(F.col(EPOCH) == epoch).select("store_id", "tdate").distinct()
-        totals = (current.join(days, ["store_id", "tdate"], "left_semi").groupBy("store_id", "tdate")
-                  .agg(F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
-                       F.count(F.lit(1)).alias("num_lines")))
-        self.totals.write(totals, epoch)
-
-    def run(self, sold_dir: str, rented_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
-        query = (line_stream(self.spark, sold_dir, rented_dir, files_per_batch).writeStream
-                 .foreachBatch(self.process).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        self.totals = totals
+
+    def groups(self, sold: DataFrame, rented: DataFrame) -> DataFrame:
+        """The distinct lines of each receipt and product, and when the first came."""
+        lines = sold.select(F.lit(SOLD).alias("kind"), "tid", "productid", "noofitems",
+                            F.lit(None).cast("string").alias("rentaltype"), F.lit(None).cast("int").alias("duration"))
+        lines = lines.unionByName(rented.select(F.lit(RENTED).alias("kind"), "tid", "productid",
+                                                F.lit(None).cast("int").alias("noofitems"), "rentaltype", "duration"))
+        return lines.withColumn("came", F.current_timestamp()).groupBy("kind", "tid", "productid").agg(
+            F.collect_set(F.struct("noofitems", "rentaltype", "duration")).alias("lines"),
+            F.min("came").alias("first_seen"))
+
+    def process(self, changed: DataFrame, epoch: int) -> None:
+        changed = materialize(changed, "changed-lines")
+        src, wh = self.layers.src, self.layers.wh
+        lines = changed.select("kind", "tid", "productid", F.inline("lines"))
+
+        def own(kind: str, table: str, headers: str) -> dict[str, DataFrame]:
+            mine = lines.where(F.col("kind") == kind)
+            return {table: mine.select(*SOURCE_SCHEMAS[table].fieldNames()),
+                    headers: src[headers].join(mine.select("tid"), "tid", "left_semi")}
+
+        batch = src.override(**own(SOLD, "soldvia", "salestransaction"), **own(RENTED, "rentvia", "rentaltransaction"))
+        seen = changed.select("tid", F.col("productid").alias("product_id"), "first_seen",
+                              (F.col("kind") == SOLD).alias("is_sale"))
+        rows = (self.resolve(facts.revenue_lines(batch)).withColumn("is_sale", F.col("revenue_type") == F.lit(params.SALES))
+                .join(seen, ["tid", "product_id", "is_sale"])
+                .withColumns({"load_day": F.to_date("first_seen"), "month_year": month_label("tdate"),
+                              BATCH: _batch_of("first_seen")}))
+        rows = materialize(rows.select(*FACT_COLUMNS, "month_year", BATCH), "fact-rows")
+        stored = self.layers.warehouse_fact() if wh.has_batches(WAREHOUSE, FACT) else None
+        write_warehouse_batch(self.layers, with_earlier_rows(rows, stored, REVENUE_LINE_KEY))
+        if self.totals:
+            self._renew_totals(rows)
+
+    def _renew_totals(self, rows: DataFrame) -> None:
+        touched = materialize(rows.select(*STORE_DAY, "month_year").distinct(), "touched-store-days")
+        fact = in_months(self.layers.warehouse_fact(), touched).join(touched.select(*STORE_DAY), list(STORE_DAY), "left_semi")
+        totals = fact.groupBy(*STORE_DAY, "month_year").agg(
+            F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"), F.count(F.lit(1)).alias("num_lines"))
+        replace_store_days(self.layers.wh, TOTALS, totals, touched)
+
+    def run(self, sold_dir: str, rented_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        spark = self.layers.spark
+        groups = self.groups(file_stream(spark, sold_dir, "soldvia", files_per_batch),
+                             file_stream(spark, rented_dir, "rentvia", files_per_batch))
+        run_stream(groups, self.process, checkpoint, mode="update")
 
     def fact_rows(self) -> DataFrame:
-        return self.facts.read_latest(list(REVENUE_LINE_KEY))
+        return self.layers.warehouse_fact()
 
     def store_day_totals(self) -> DataFrame:
-        return self.totals.read_latest(["store_id", "tdate"])
+        columns = [*STORE_DAY, "total_revenue", "num_lines"]
+        if not self.layers.wh.has_batches(WAREHOUSE, TOTALS, "month_year"):
+            return self.layers.spark.createDataFrame([], "store_id string, tdate date, total_revenue decimal(18,2), num_lines bigint")
+        return self.layers.wh.read_batches(WAREHOUSE, TOTALS, "month_year").select(*columns)
 
 
 class HeaderStream:
-    """Receipt headers streamed into a table of first deliveries."""
+    """Receipt headers streamed into a warehouse table of first deliveries."""
 
-    def __init__(self, spark: SparkSession, out_root: str, table: str = "salestransaction"):
-        self.spark = spark
+    def __init__(self, wh: Warehouse, table: str = "salestransaction"):
+        self.wh = wh
         self.table = table
-        self.clean = EpochTable(spark, f"{out_root}/headers")
+        self.columns = SOURCE_SCHEMAS[table].fieldNames()
 
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        first = extract.first_delivery(batch)
-        known = self.clean.read_all(before=epoch)
-        if known is not None:
-            earliest = known.groupBy("tid").agg(F.min("entered_at").alias("__known"))
-            first = (first.join(earliest, "tid", "left")
-                     .where(F.col("__known").isNull() | (F.col("entered_at") < F.col("__known")))
-                     .drop("__known"))
-        self.clean.write(first, epoch)
-
-    def run(self, folder: str, checkpoint: str, files_per_batch: int = 1) -> None:
-        stream = (self.spark.readStream.schema(SOURCE_SCHEMAS[self.table])
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-        (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
+    def first_deliveries(self, headers: DataFrame) -> DataFrame:
+        """Each receipt's earliest delivery, when that came, and when the receipt was first seen."""
+        return headers.withColumn("came", F.current_timestamp()).groupBy("tid").agg(
+            F.min(F.struct("entered_at", "customerid", "storeid", "tdate", "came")).alias("first"),
+            F.min("came").alias("first_seen"), F.max("came").alias("last_seen"))
+
+    def process(self, changed: DataFrame, epoch: int) -> None:
+        # A re-send that is not the earliest delivery changes nothing.
+        changed = changed.where("first.came = last_seen").select("tid", "first.*", _batch_of("first_seen").alias(BATCH))
+        rows = materialize(changed.select(*self.columns, BATCH), "first-deliveries")
+        stored = self.wh.read_batches(WAREHOUSE, HEADERS) if self.wh.has_batches(WAREHOUSE, HEADERS) else None
+        self.wh.write_batches(with_earlier_rows(rows, stored, ["tid"]), WAREHOUSE, HEADERS)
+
+    def run(self, folder: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        headers = file_stream(self.wh.spark, folder, self.table, files_per_batch)
+        run_stream(self.first_deliveries(headers), self.process, checkpoint, mode="update")
 
     def headers(self) -> DataFrame:
-        rows = self.clean.read_all()
-        if rows is None:
-            return self.spark.createDataFrame([], SOURCE_SCHEMAS[self.table])
-        return extract.first_delivery(rows.drop(EPOCH)).select(*SOURCE_SCHEMAS[self.table].fieldNames())
+        if not self.wh.has_batches(WAREHOUSE, HEADERS):
+            return self.wh.spark.createDataFrame([], SOURCE_SCHEMAS[self.table])
+        return self.wh.read_batches(WAREHOUSE, HEADERS).select(*self.columns)
 
 
 class HistoryStream:
@@ -164,12 +202,9 @@ class HistoryStream:
         replay = hist.product_history(self.src.override(product_update=log))
         self.history.write(replay.join(touched, "product_id", "left_semi"), epoch)
 
-    def run(self, folder: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    def run(self, folder: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         self._start()
-        stream = (self.spark.readStream.schema(SOURCE_SCHEMAS["product_update"])
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-        (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start().awaitTermination())
+        run_stream(file_stream(self.spark, folder, "product_update", files_per_batch), self.process, checkpoint)
 
     def versions(self) -> DataFrame:
         return self.history.read_latest(["product_id"]).select(*hist.VERSION_COLUMNS)

@@ -11,6 +11,8 @@ from decimal import Decimal as D
 from starloom.operators import facts, history as hist
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 from starloom.plans.star import Star
+from starloom.session import materialize
+from starloom.sources.layers import Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.streaming.streams import FactStream, HeaderStream, HistoryStream
@@ -48,7 +50,9 @@ def write_files(spark, name, parts, folder):
 
 def test_fact_stream_equals_batch_across_restart(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
-    sold_parts = [[("P1", "T1", 2), ("P2", "T2", 1)],
+    sold_parts = [[],                                          # an empty file, then lines without a receipt
+                  [("P1", "T8", 2), ("P1", None, 1)],
+                  [("P1", "T1", 2), ("P2", "T2", 1)],
                   [("P1", "T1", 2), ("P1", "T1", 3)],          # an exact repeat, and a split line
                   [("P2", "T2", None), ("P9", "T2", 1)]]       # a null count and an unknown product
     rent_parts = [[("P2", "T3", "D", 2)], [("P2", "T3", "D", 2), ("P2", "T3", "W", 1), ("P2", "T3", "M", 4)]]
@@ -60,17 +64,33 @@ def test_fact_stream_equals_batch_across_restart(spark):
 
     src = Sources.from_frames(spark, **frames(spark, **BASE, soldvia=[], rentvia=[]))
     dims = batch.dims
-    stream = FactStream(src, lambda lines: facts.resolve_keys(lines, dims), f"{work}/out")
-    write_files(spark, "soldvia", sold_parts[:2], f"{work}/sold")
+    stream = FactStream(src, Warehouse(spark, f"{work}/out"),
+                        lambda lines: facts.resolve_keys(lines, dims, ("product_version_from",)), totals=True)
+    assert stream.fact_rows().count() == stream.store_day_totals().count() == 0
+    write_files(spark, "soldvia", sold_parts[:4], f"{work}/sold")
     write_files(spark, "rentvia", rent_parts[:1], f"{work}/rent")
-    stream.run(f"{work}/sold/*", f"{work}/rent/*", f"{work}/ckpt")
-    spark.createDataFrame(sold_parts[2], SOURCE_SCHEMAS["soldvia"]).coalesce(1).write.parquet(f"{work}/sold/part-002")
+    stream.run(f"{work}/sold/*", f"{work}/rent/*", f"{work}/ckpt", files_per_batch=1)
+    spark.createDataFrame(sold_parts[4], SOURCE_SCHEMAS["soldvia"]).coalesce(1).write.parquet(f"{work}/sold/part-004")
     spark.createDataFrame(rent_parts[1], SOURCE_SCHEMAS["rentvia"]).coalesce(1).write.parquet(f"{work}/rent/part-001")
-    stream.run(f"{work}/sold/*", f"{work}/rent/*", f"{work}/ckpt")
+    stream.run(f"{work}/sold/*", f"{work}/rent/*", f"{work}/ckpt", files_per_batch=1)
     got = sorted(map(tuple, stream.fact_rows().select(*REVENUE_LINE_COLUMNS).collect()))
     assert got == expected
     totals = {(r.store_id, r.tdate): (r.total_revenue, r.num_lines) for r in stream.store_day_totals().collect()}
     assert totals[("S1", d("2013-02-01"))] == (D("250.00"), 1)  # 2 + 3 boots; the repeat counts once
+    assert len(totals) == 3
+
+
+def test_replayed_micro_batch_replaces_its_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = Sources.from_frames(spark, **frames(spark, **BASE, soldvia=[("P1", "T1", 2), ("P2", "T2", 1)], rentvia=[]))
+    dims = Star(spark, sources=src).dims
+    stream = FactStream(src, Warehouse(spark, f"{work}/out"),
+                        lambda lines: facts.resolve_keys(lines, dims, ("product_version_from",)), totals=True)
+    batch = materialize(stream.groups(src["soldvia"], src["rentvia"]), "batch")
+    for epoch in (0, 0):
+        stream.process(batch, epoch)
+        assert sorted((r.tid, r.revenue) for r in stream.fact_rows().collect()) == [("T1", D("100.00")), ("T2", D("200.00"))]
+        assert sorted(r.num_lines for r in stream.store_day_totals().collect()) == [1, 1]
 
 
 def test_header_stream_keeps_earliest_delivery(spark):
@@ -79,9 +99,9 @@ def test_header_stream_keeps_earliest_delivery(spark):
              [("T1", "C1", "S1", d("2013-02-01"), ts("2013-02-01 10:00")),       # then the first delivery
               ("T2", "C2", "S1", d("2013-02-02"), ts("2013-02-02 10:00"))],
              [("T2", "C2", "S1", d("2013-02-02"), ts("2013-02-02 10:00"))]]      # an exact repeat
-    stream = HeaderStream(spark, f"{work}/out")
+    stream = HeaderStream(Warehouse(spark, f"{work}/out"))
     write_files(spark, "salestransaction", parts[:2], f"{work}/in")
-    stream.run(f"{work}/in/*", f"{work}/ckpt")
+    stream.run(f"{work}/in/*", f"{work}/ckpt", files_per_batch=1)
     spark.createDataFrame(parts[2], SOURCE_SCHEMAS["salestransaction"]).coalesce(1).write.parquet(f"{work}/in/part-002")
     stream.run(f"{work}/in/*", f"{work}/ckpt")
     got = {r.tid: r.entered_at for r in stream.headers().collect()}
@@ -99,7 +119,7 @@ def test_history_stream_revises_for_late_logged_change(spark):
     expected = sorted(map(tuple, hist.product_history(batch_src).collect()))
     stream = HistoryStream(Sources.from_frames(spark, **frames(spark, **BASE)), f"{work}/out")
     write_files(spark, "product_update", log[:1], f"{work}/in")
-    stream.run(f"{work}/in/*", f"{work}/ckpt")
+    stream.run(f"{work}/in/*", f"{work}/ckpt", files_per_batch=1)
     for i in (1, 2):
         spark.createDataFrame(log[i], SOURCE_SCHEMAS["product_update"]).coalesce(1).write.parquet(
             f"{work}/in/part-{i:03d}")
