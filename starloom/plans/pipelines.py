@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import params
-from starloom.functions.scalar import date_lit, member_type, month_label
+from starloom.functions.scalar import date_lit, member_type, month_label, ts_lit
 from starloom.operators import audit, checks, dimensions as dim, facts, history as hist
 from starloom.operators import snapshots as snap
 from starloom.operators.changes import upsert
-from starloom.operators.extract import first_delivery
+from starloom.operators.extract import first_delivery, new_receipts
 from starloom.session import materialize
 from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
 from starloom.sources.reader import Sources
@@ -160,7 +160,8 @@ def initial_load(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(pa
     With `visible_before`, only headers delivered before that moment are loaded
     (the state of a warehouse whose later runs have not happened yet). Staged
     facts carry loaded = true and `loaded_at` (default: ten days before
-    `as_of`). `dimensions` may pass dimensions already keyed from the same
+    `as_of`, or before `visible_before` if that is earlier); the next refresh reads
+    receipts delivered from that day on. `dimensions` may pass dimensions already keyed from the same
     sources. Returns the published fact; layer row counts go to `checks/`.
 
     A failed first load is rerun into a fresh warehouse, so its fact is staged
@@ -171,7 +172,7 @@ def initial_load(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(pa
     lines = select_kinds(facts.revenue_lines(src, visible_before), kinds)
     fact = facts.resolve_keys(lines, layers.dims(), carry=("product_version_from",)) \
         .withColumn("load_day", F.lit(None).cast("date"))
-    stamp = loaded_at or (as_of - _dt.timedelta(days=params.LOAD_BACKDATE_DAYS))
+    stamp = loaded_at or (min(as_of, visible_before or as_of) - _dt.timedelta(days=params.LOAD_BACKDATE_DAYS))
     write_staged_batch(layers, with_fact_layout(audit.stage(fact.select(*FACT_COLUMNS), stamp, loaded=True),
                                                 INITIAL_BATCH))
     write_warehouse_batch(layers, layers.staged_fact())
@@ -219,6 +220,34 @@ def missing_lines(lines: DataFrame, staged: DataFrame) -> DataFrame:
     return lines.join(staged.select(*REVENUE_LINE_KEY), list(REVENUE_LINE_KEY), "left_anti")
 
 
+def open_receipts(src: Sources, earlier: DataFrame, products: DataFrame, first_day: _dt.date,
+                  visible_before: _dt.datetime) -> Sources:
+    """`src` with only the receipts, and their lines, that can hold lines the fact still lacks.
+
+    These are the receipts first delivered since the last load before `first_day`, and older ones
+    with a product that has no fact row yet: its lines may have waited for it to
+    become a member. Lines are taken to arrive with their receipt. Of the `earlier`
+    facts only a few columns are scanned and aggregated.
+    """
+    kind = member_type("revenue_type").alias("product_type")
+    loads = earlier.where(F.col("loaded_at") < ts_lit(day_start(first_day))).groupBy(kind).agg(F.to_date(F.max("loaded_at")).alias("day"))
+    last_load = {r.product_type: r.day for r in loads.collect()}
+    unsold = materialize(products.select("product_id", "product_type").distinct().join(
+        earlier.select("product_id", kind).distinct(), ["product_id", "product_type"], "left_anti"), "products-without-facts")
+    tables = {}
+    for product_type, headers, lines in ((params.TYPE_SALES, "salestransaction", "soldvia"),
+                                         (params.TYPE_RENTAL, "rentaltransaction", "rentvia")):
+        if product_type not in last_load:
+            continue  # nothing is loaded yet, so every receipt is open
+        since = day_start(last_load[product_type])
+        waited_for = unsold.where(F.col("product_type") == F.lit(product_type)).select(F.col("product_id").alias("productid"))
+        tids = src[lines].join(waited_for, "productid", "left_semi").select("tid")
+        older = first_delivery(src[headers].where(F.col("entered_at") < ts_lit(since)).join(tids, "tid", "left_semi"))
+        receipts = materialize(new_receipts(src[headers], since, visible_before).unionByName(older), "open-receipts")
+        tables |= {headers: receipts, lines: src[lines].join(receipts.select("tid"), "tid", "left_semi")}
+    return src.override(**tables)
+
+
 @dataclass
 class RefreshResult:
     appended: DataFrame
@@ -236,7 +265,8 @@ def refresh_facts(src: Sources, wh: Warehouse, first_day: _dt.date, last_day: _d
     call over a range of days equals running the days one after another, as
     a single job writing a single batch. With `point_in_time`,
     a line's product key is the version valid on its date as known on its run
-    day. Steps: stage the batches as unloaded with the run time, publish
+    day. Only `open_receipts` are read in full, so a day's joins and shuffles follow
+    what is new, not the history. Steps: stage the batches as unloaded with the run time, publish
     unloaded staged rows to the warehouse fact, mark the batches loaded.
     `stop_after` ("stage" or "publish") ends the run early, as a failure would.
     """
@@ -245,12 +275,15 @@ def refresh_facts(src: Sources, wh: Warehouse, first_day: _dt.date, last_day: _d
     batches = [batch_id(first_day, last_day)]
     visible_before = day_start(last_day + _dt.timedelta(days=1))
     earlier = layers.staged_fact().where(~F.col(BATCH).isin(*batches))
+    dims = layers.dims()
+    src = open_receipts(src, earlier, dims.product, first_day, visible_before)
     lines = _with_load_day(select_kinds(facts.revenue_lines(src, visible_before, rental_units), kinds),
                            src, visible_before, first_day)
-    dims = layers.dims()
     if point_in_time:
         lines = _after_first_version(lines, dims.product, last_day)
-    missing = missing_lines(lines, earlier)
+    lines = materialize(lines, "candidate-lines")
+    key = list(REVENUE_LINE_KEY)
+    missing = missing_lines(lines, earlier.select(*key).join(lines.select(*key), key, "left_semi"))
     fact = resolve_batch(missing, dims, point_in_time)
     batch = fact.withColumns({
         "loaded": F.lit(False),

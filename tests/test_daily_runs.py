@@ -134,3 +134,24 @@ def test_lines_without_a_member_stay_missing(spark):
     wh = Warehouse(spark, fresh_path(spark, "missing"))
     pl.initial_load(src.override(shopper=shopper), wh)
     assert pl.missing_lines(revenue_lines(src), pl.Layers(src, wh).staged_fact()).count() == 16
+
+
+def test_refresh_reads_new_receipts_and_those_of_products_without_facts(spark):
+    src = sources(spark, [])
+    known = src.override(product=src["product"].where("productid = 'P1'"))
+    wh = Warehouse(spark, fresh_path(spark, "open"))
+    pl.initial_load(known, wh, visible_before=pl.day_start(day("2013-01-05")), loaded_at=pl.run_time(day("2013-01-04")))
+    layers = pl.Layers(src, wh)
+
+    def read(products) -> list[str]:
+        found = pl.open_receipts(src, layers.staged_fact(), products, day("2013-01-05"), pl.day_start(day("2013-01-06")))
+        assert found["soldvia"].count() == 2 * found["salestransaction"].count()
+        return sorted(r.tid for r in found["salestransaction"].collect())
+
+    # The last day loaded is read again, all days before it are not.
+    assert read(wh.read(WAREHOUSE, "dim_product")) == ["T4", "T5"]
+    assert read(pl.build_dimensions(src)["dim_product"]) == ["T1", "T2", "T3", "T4", "T5"]  # P3 is new
+    for _ in range(2):
+        appended = pl.refresh_facts(known, wh, day("2013-01-05")).appended
+        assert [(r.tid, r.product_id) for r in appended.collect()] == [("T5", "P1")]
+    assert layers.warehouse_fact().count() == 5
