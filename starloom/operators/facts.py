@@ -7,7 +7,9 @@ keys for surrogate keys of dimension members; lines that match no member are
 dropped (and counted by the foreign-key check).
 
 Plan shape: the line and header extracts are both hash-partitioned on tid, so
-the line-to-header join needs no further exchange. Dimension sides carry no
+the line-to-header join needs no further exchange. Receipts can look up their
+store, customer and calendar day before they meet their lines (`with_members`),
+so a large customer table is joined with receipts, not with every line. Dimension sides carry no
 hints: they are stored tables whose measured size decides the join, broadcast
 under `spark.sql.autoBroadcastJoinThreshold` (also re-decided at run time by
 adaptive execution) and a sort-merge join with skew splitting beyond it.
@@ -16,7 +18,8 @@ adaptive execution) and a sort-merge join with skew splitting beyond it.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +31,17 @@ from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
 
+HEADER_COLUMNS = ("tid", "customerid", "storeid", "tdate", "entered_at")
+
+
+def _added(hdr: DataFrame) -> list[str]:
+    """What a header has besides its own columns; its lines take it over."""
+    return [c for c in hdr.columns if c not in HEADER_COLUMNS]
+
+
 def _header_cols(hdr: DataFrame) -> DataFrame:
     return hdr.select("tid", F.col("customerid").alias("customer_id"),
-                      F.col("storeid").alias("store_id"), "tdate")
+                      F.col("storeid").alias("store_id"), "tdate", *_added(hdr))
 
 
 def sales_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
@@ -43,7 +54,7 @@ def sales_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
         "tid", F.col("productid").alias("product_id"), F.lit(params.SALES).alias("revenue_type"),
         "customer_id", "store_id", "tdate",
         F.col("units").cast("int").alias("units_sold"),
-        money(F.col("units") * F.col("productprice")).alias("revenue"),
+        money(F.col("units") * F.col("productprice")).alias("revenue"), *_added(hdr),
     )
 
 
@@ -62,7 +73,7 @@ def rental_groups_priced(src: Sources,
         "tid", F.col("productid").alias("product_id"), "rentaltype", "duration",
         F.when(daily, F.lit(params.RENTAL_DAILY)).otherwise(F.lit(params.RENTAL_WEEKLY)).alias("revenue_type"),
         "customer_id", "store_id", "tdate",
-        money(F.col("duration") * rate).alias("revenue"),
+        money(F.col("duration") * rate).alias("revenue"), *_added(hdr),
     )
 
 
@@ -71,7 +82,8 @@ def rental_lines(src: Sources, codes: tuple[str, ...] = (params.RENTAL_CODE_DAIL
     """Revenue lines of rentals for the exact rental `codes`; rentals count
     `rental_units` units."""
     groups = rental_groups_priced(src, codes, headers)
-    return groups.withColumn("units_sold", F.lit(rental_units).cast("int")).select(*REVENUE_LINE_COLUMNS)
+    added = [] if headers is None else _added(headers)
+    return groups.withColumn("units_sold", F.lit(rental_units).cast("int")).select(*REVENUE_LINE_COLUMNS, *added)
 
 
 def daily_rental_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
@@ -82,15 +94,17 @@ def weekly_rental_lines(src: Sources, headers: DataFrame | None = None) -> DataF
     return rental_lines(src, (params.RENTAL_CODE_WEEKLY,), headers)
 
 
-def revenue_lines(src: Sources, visible_before: _dt.datetime | None = None, rental_units: int = 0) -> DataFrame:
+def revenue_lines(src: Sources, visible_before: _dt.datetime | None = None, rental_units: int = 0,
+                  receipts: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """All revenue lines of sales, daily and weekly rentals; other rental codes
     give no line. With `visible_before`, only headers first delivered before
-    that moment are used, as a run at that time sees them."""
+    that moment are used, as a run at that time sees them. `receipts` may drop
+    headers of a member type or add columns to them, which their lines take over."""
     sales_hdr = first_delivery(src["salestransaction"], visible_before)
     rental_hdr = first_delivery(src["rentaltransaction"], visible_before)
-    return sales_lines(src, sales_hdr).unionByName(
-        rental_lines(src, headers=rental_hdr, rental_units=rental_units)
-    ).select(*REVENUE_LINE_COLUMNS)
+    if receipts is not None:
+        sales_hdr, rental_hdr = receipts(sales_hdr, params.TYPE_SALES), receipts(rental_hdr, params.TYPE_RENTAL)
+    return sales_lines(src, sales_hdr).unionByName(rental_lines(src, headers=rental_hdr, rental_units=rental_units))
 
 
 @dataclass(frozen=True)
@@ -110,6 +124,14 @@ def _current(dim: DataFrame) -> DataFrame:
 CARRY_DEFAULT: tuple[str, ...] = ()
 
 
+MEMBER_KEYS = ("calendar_key", "store_key", "customer_key", "product_key")
+
+
+def _kept(lines: DataFrame, carry: tuple[str, ...]) -> list[str]:
+    """What else the lines bring, such as columns added to their receipts."""
+    return [c for c in lines.columns if c not in (*REVENUE_LINE_COLUMNS, *MEMBER_KEYS, *carry)]
+
+
 PRODUCT_ATTRS = ("category_id", "category_name", "vendor_id", "vendor_name", "product_name")
 
 
@@ -119,14 +141,14 @@ def resolve_keys(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DE
 
     `carry` names member attributes to keep for later roll-ups (for example
     category_name, customer_zip, store_zip, region_id), so aggregates need no
-    second join to the dimensions.
+    second join to the dimensions. Columns that the lines have besides their own stay.
     """
     prod = _current(dims.product).select(
         "product_id", F.col("product_type").alias("__ptype"), "product_key",
         *[c for c in carry if c in PRODUCT_ATTRS],
         *([F.col("valid_from").alias("product_version_from")] if "product_version_from" in carry else []))
     fact = resolve_keys_without_product(lines, dims, carry).join(prod, ["product_id", "__ptype"])
-    return fact.select(*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key", *carry)
+    return fact.select(*REVENUE_LINE_COLUMNS, *MEMBER_KEYS, *carry, *_kept(lines, carry))
 
 
 def product_versions(history: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -170,20 +192,29 @@ def resolve_keys_point_in_time(lines: DataFrame, dims: Dims, versions: DataFrame
     fact = (base.withColumn("__year", F.year(version_date))
             .join(v, ["product_id", "__ptype", "__year"])
             .where(F.col(version_date).between(F.col("__from"), F.col("__until"))))
-    return fact.select(*REVENUE_LINE_COLUMNS, "calendar_key", "store_key", "customer_key", "product_key",
-                       "product_version_from", *[c for c in carry if c != "product_version_from"])
+    carry = ("product_version_from", *[c for c in carry if c != "product_version_from"])
+    return fact.select(*REVENUE_LINE_COLUMNS, *MEMBER_KEYS, *carry, *_kept(lines, carry))
 
 
 def resolve_keys_without_product(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> DataFrame:
-    """Lines with calendar, store and customer keys; product left to the caller."""
+    """Lines with calendar, store and customer keys; product left to the caller.
+    Lines whose receipts went through `with_members` have them already."""
+    typed = lines.withColumn("__ptype", member_type("revenue_type"))
+    return typed if "customer_key" in lines.columns else _with_member_keys(typed, dims, carry, "store_id", "customer_id")
+
+
+def with_members(dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> Callable[[DataFrame, str], DataFrame]:
+    """For `revenue_lines(receipts=...)`: headers with calendar, store and customer
+    keys and the attributes in `carry`; a header without any of them is dropped."""
+    return lambda headers, kind: _with_member_keys(headers, dims, carry, "storeid", "customerid")
+
+
+def _with_member_keys(rows: DataFrame, dims: Dims, carry: tuple[str, ...], store_id: str, customer_id: str) -> DataFrame:
     cal = dims.calendar.select(F.col("full_date").alias("tdate"), "calendar_key",
                                *[c for c in carry if c in ("month_year", "calendar_month", "calendar_year")])
-    store = _current(dims.store).select("store_id", "store_key",
+    store = _current(dims.store).select(F.col("store_id").alias(store_id), "store_key",
                                         *[c for c in carry if c in ("store_zip", "region_id", "region_name")])
-    cust = _current(dims.customer).select("customer_id", "customer_key",
+    cust = _current(dims.customer).select(F.col("customer_id").alias(customer_id), "customer_key",
                                           *[c for c in carry if c in ("customer_zip", "customer_name")])
     # The calendar has exactly `calendar_days` rows, a bound fixed by parameter.
-    return (lines.withColumn("__ptype", member_type("revenue_type"))
-            .join(F.broadcast(cal), "tdate")
-            .join(store, "store_id")
-            .join(cust, "customer_id"))
+    return rows.join(F.broadcast(cal), "tdate").join(store, store_id).join(cust, customer_id)

@@ -144,10 +144,10 @@ def write_staged_batch(layers: Layers, rows: DataFrame) -> None:
 
 def write_warehouse_batch(layers: Layers, rows: DataFrame) -> None:
     """Write fact batches into (month, batch) partitions. Rows are range-
-    partitioned on (month, day, receipt) first, so each task writes few
+    partitioned on (day, receipt) first, so each task writes few
     partitions and a large month or day is still split across several tasks."""
-    out = rows.select(*FACT_COLUMNS, "month_year", BATCH).repartitionByRange("month_year", "tdate", "tid")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = rows.select(*FACT_COLUMNS, BATCH).repartitionByRange("tdate", "tid").withColumn("month_year", month_label("tdate"))
+    (out.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
      .partitionBy(BATCH, "month_year").parquet(layers.wh.path(WAREHOUSE, FACT)))
 
 
@@ -170,7 +170,9 @@ def initial_load(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(pa
     layers = Layers(src, wh)
     stage_and_publish_dimensions(layers, dimensions or build_dimensions(src), as_of)
     lines = select_kinds(facts.revenue_lines(src, visible_before), kinds)
-    fact = facts.resolve_keys(lines, layers.dims(), carry=("product_version_from",)) \
+    dims = layers.dims()
+    keyed = select_kinds(facts.revenue_lines(src, visible_before, receipts=facts.with_members(dims)), kinds)
+    fact = facts.resolve_keys(keyed, dims, carry=("product_version_from",)) \
         .withColumn("load_day", F.lit(None).cast("date"))
     stamp = loaded_at or (min(as_of, visible_before or as_of) - _dt.timedelta(days=params.LOAD_BACKDATE_DAYS))
     write_staged_batch(layers, with_fact_layout(audit.stage(fact.select(*FACT_COLUMNS), stamp, loaded=True),
@@ -277,8 +279,13 @@ def refresh_facts(src: Sources, wh: Warehouse, first_day: _dt.date, last_day: _d
     earlier = layers.staged_fact().where(~F.col(BATCH).isin(*batches))
     dims = layers.dims()
     src = open_receipts(src, earlier, dims.product, first_day, visible_before)
-    lines = _with_load_day(select_kinds(facts.revenue_lines(src, visible_before, rental_units), kinds),
-                           src, visible_before, first_day)
+    with_members = facts.with_members(dims)
+
+    def receipts(headers: DataFrame, kind: str) -> DataFrame:
+        day = F.greatest(F.to_date("entered_at"), date_lit(first_day))
+        return with_members(headers, kind).withColumn("__load_day", day)
+
+    lines = select_kinds(facts.revenue_lines(src, visible_before, rental_units, receipts), kinds)
     if point_in_time:
         lines = _after_first_version(lines, dims.product, last_day)
     lines = materialize(lines, "candidate-lines")
@@ -326,22 +333,6 @@ def _after_first_version(lines: DataFrame, versions: DataFrame, last_day: _dt.da
     return out.drop("__ptype", "__first")
 
 
-def _with_load_day(lines: DataFrame, src: Sources, visible_before: _dt.datetime, first_day: _dt.date) -> DataFrame:
-    """Lines with the first run day on which their header is visible."""
-    kind = F.when(F.col("revenue_type") == F.lit(params.SALES), F.lit(params.TYPE_SALES)) \
-        .otherwise(F.lit(params.TYPE_RENTAL))
-    return (lines.withColumn("__kind", kind).join(_entry_days(src, visible_before), ["tid", "__kind"])
-            .withColumn("__load_day", F.greatest(F.col("__entry_day"), date_lit(first_day)))
-            .drop("__kind", "__entry_day"))
-
-
-def _entry_days(src: Sources, visible_before: _dt.datetime) -> DataFrame:
-    def days(table: str, kind: str) -> DataFrame:
-        return first_delivery(src[table], visible_before).select(
-            "tid", F.lit(kind).alias("__kind"), F.to_date("entered_at").alias("__entry_day"))
-    return days("salestransaction", params.TYPE_SALES).unionByName(days("rentaltransaction", params.TYPE_RENTAL))
-
-
 def publish_unloaded(layers: Layers) -> None:
     """Write the unloaded staged rows to the warehouse fact, batch by batch."""
     pending = audit.unloaded(layers.staged_fact())
@@ -349,10 +340,10 @@ def publish_unloaded(layers: Layers) -> None:
 
 
 def mark_loaded(layers: Layers, batches: Sequence[str]) -> None:
-    """Set `loaded` on the given staged batches, rewriting only those partitions."""
+    """Set `loaded` on the given staged batches, rewriting only those partitions. Dynamic
+    overwrite replaces a partition once all tasks have read and written their rows."""
     staged = layers.staged_fact().where(F.col(BATCH).isin(*batches))
-    done = materialize(staged.withColumn("loaded", F.lit(True)), "marked")
-    write_staged_batch(layers, done)
+    write_staged_batch(layers, staged.withColumn("loaded", F.lit(True)))
 
 
 # Product dimension runs ---------------------------------------------------------

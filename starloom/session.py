@@ -63,8 +63,8 @@ def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
 
     Used where later steps must see exactly the same rows (surrogate keys,
     overwrites of the tables a result was computed from). `options` go to the
-    Parquet writer.
+    Parquet writer, which compresses with zstd unless they say otherwise.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.mode("errorifexists").options(**options).parquet(path)
+    df.write.mode("errorifexists").options(**{"compression": "zstd", **options}).parquet(path)
     return df.sparkSession.read.parquet(path)

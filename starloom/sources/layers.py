@@ -77,7 +77,7 @@ class Warehouse:
         """Write `df` as the next version of the table and return it read back."""
         nxt = max(self.versions(layer, table), default=0) + 1
         path = f"{self.path(layer, table)}/v{nxt:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -92,7 +92,7 @@ class Warehouse:
     def write_batches(self, df: DataFrame, layer: str, table: str, batch_col: str = "load_batch") -> None:
         """Write the batches present in `df`, replacing only those batches."""
         (df.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .options(partitionOverwriteMode="dynamic", compression="zstd")
          .partitionBy(batch_col)
          .parquet(self.path(layer, table)))
 
@@ -100,7 +100,7 @@ class Warehouse:
         """Write `df` as one whole batch, in place of what it held before, also where
         nothing is left to write. Returns the batch read back."""
         path = f"{self.path(layer, table)}/{batch_col}={batch}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def batch_ids(self, layer: str, table: str, batch_col: str = "load_batch") -> list[str]:
