@@ -66,6 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     shared = spark.sparkContext.broadcast(rank_of)
 
     def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        word_tokenizer.cache_clear()
         start, shard = 0, TaskContext.get().partitionId()
         for frame in frames:
             rows = [np.frombuffer(ids, f"<u{width}") for ids, width in zip(frame["ids"], frame["width"])]
@@ -104,20 +105,26 @@ def _coded(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_
     return texts.mapInPandas(code, f"id {dict(texts.dtypes)['id']}, width int, ids binary")
 
 
+def count_tokens(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many `times` each `token_id` stands in coded documents.
+
+    Spark gives these documents to the Python processes that tokenised them. The
+    words these remember would take memory until the job ends, so they are forgotten.
+    """
+    word_tokenizer.cache_clear()
+    totals = np.zeros(0, np.int64)
+    for frame in frames:
+        for width, same in frame.groupby("width"):
+            found = np.bincount(np.frombuffer(b"".join(same["ids"]), f"<u{width}"), minlength=len(totals))
+            found[: len(totals)] += totals
+            totals = found
+    seen = np.flatnonzero(totals)
+    yield pd.DataFrame({"token_id": seen, "times": totals[seen]})
+
+
 def rank_table(coded: DataFrame) -> DataFrame:
     """`rank` of every `token_id` in the coded corpus, from 0, most frequent first."""
-
-    def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(0, np.int64)
-        for frame in frames:
-            for width, same in frame.groupby("width"):
-                found = np.bincount(np.frombuffer(b"".join(same["ids"]), f"<u{width}"), minlength=len(totals))
-                found[: len(totals)] += totals
-                totals = found
-        seen = np.flatnonzero(totals)
-        yield pd.DataFrame({"token_id": seen, "times": totals[seen]})
-
-    counts = coded.select("width", "ids").mapInPandas(count, "token_id int, times long")
+    counts = coded.select("width", "ids").mapInPandas(count_tokens, "token_id int, times long")
     counts = counts.groupBy("token_id").agg(F.sum("times").alias("times"))
     # The window sees no more rows than the vocabulary has tokens.
     order = Window.orderBy(F.desc("times"), "token_id")

@@ -2,13 +2,15 @@ import json
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.packing import SumOfSquaresPacker, pack_documents
 from starloom.llm.token_counts import END, LongestMatchCounter, TextCounter, count_tokens
+from starloom.llm import token_files
 from starloom.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
-from starloom.llm.word_tokens import WordTokenizer
+from starloom.llm.word_tokens import WordTokenizer, word_tokenizer
 from starloom.session import fresh_path
 
 TEXTS = [
@@ -122,3 +124,11 @@ def test_wide_spaces_and_split_accents_add_no_tokens(path):
     count = TextCounter(path)
     assert count("a\u00a0b\u3000\u2003c".encode()) == count(b"a b c")
     assert count("e\u0301te\u0301".encode()) == count("\u00e9t\u00e9".encode())
+
+
+def test_counting_tokens_frees_the_remembered_words(path):
+    word_tokenizer(path).encode([b"some words"])
+    ids = np.array([3, 5, 3], "<u2").tobytes()
+    counts = next(token_files.count_tokens([pd.DataFrame({"width": [2], "ids": [ids]})]))
+    assert dict(zip(counts["token_id"], counts["times"])) == {3: 2, 5: 1}
+    assert word_tokenizer.cache_info().currsize == 0
