@@ -126,3 +126,32 @@ def test_history_stream_revises_for_late_logged_change(spark):
     stream.run(f"{work}/in/*", f"{work}/ckpt")
     assert sorted(map(tuple, stream.versions().collect())) == expected
     assert len(expected) == 5  # three versions of P1, one each of P2 and P3
+
+
+def test_line_state_is_kept_outside_the_heap(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = Sources.from_frames(spark, **frames(spark, **BASE, soldvia=[], rentvia=[]))
+    dims = Star(spark, sources=src).dims
+    stream = FactStream(src, Warehouse(spark, f"{work}/out"),
+                        lambda lines: facts.resolve_keys(lines, dims, ("product_version_from",)), dims=dims)
+    write_files(spark, "soldvia", [[("P1", "T1", 2), ("P2", "T1", 1)]], f"{work}/sold")
+    write_files(spark, "rentvia", [[("P2", "T3", "D", 2)]], f"{work}/rent")
+    before = dict(spark.conf.getAll)
+    stream.run(f"{work}/sold/*", f"{work}/rent/*", f"{work}/ckpt")
+    assert dict(spark.conf.getAll) == before
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{work}/ckpt/offsets/0", wholetext=True).first()[0]
+    assert sorted((r.tid, r.revenue) for r in stream.fact_rows().collect()) == [
+        ("T1", D("100.00")), ("T1", D("200.00")), ("T3", D("30.00"))]
+
+
+def test_receipts_look_up_members_before_their_lines(spark):
+    # T4 has an unknown customer and T5 no receipt.
+    receipts = [*BASE["salestransaction"], ("T4", "C9", "S1", d("2013-02-04"), ts("2013-02-04 10:00"))]
+    sold = [("P1", "T1", 2), ("P2", "T1", 1), ("P1", "T2", 1), ("P1", "T4", 1), ("P1", "T5", 1)]
+    star = Star(spark, sources=Sources.from_frames(spark, **frames(
+        spark, **{**BASE, "salestransaction": receipts}, soldvia=sold, rentvia=[("P2", "T3", "W", 1)])))
+    early = facts.resolve_keys(star.member_lines(("customer_zip",)), star.dims, ("customer_zip",))
+    late = facts.resolve_keys(star.lines, star.dims, ("customer_zip",))
+    assert early.columns == late.columns
+    assert sorted(map(str, early.collect())) == sorted(map(str, late.collect()))
+    assert early.count() == 4
