@@ -24,6 +24,11 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def delivered(headers: DataFrame, visible_before: _dt.datetime | None) -> DataFrame:
+    """Header rows entered before that moment; all without one."""
+    return headers if visible_before is None else headers.where(F.col("entered_at") < ts_lit(visible_before))
+
+
 def first_delivery(headers: DataFrame, visible_before: _dt.datetime | None = None) -> DataFrame:
     """One row per tid: its header row with the earliest `entered_at`.
 
@@ -31,8 +36,7 @@ def first_delivery(headers: DataFrame, visible_before: _dt.datetime | None = Non
     as a run at that time would see them. Ties on `entered_at` are exact copies;
     the remaining columns break them so the choice is deterministic.
     """
-    if visible_before is not None:
-        headers = headers.where(F.col("entered_at") < ts_lit(visible_before))
+    headers = delivered(headers, visible_before)
     # A grouped minimum of (entered_at, rest) combines map-side, so a receipt
     # delivered very many times never gathers its copies in one task.
     first = F.min(F.struct("entered_at", "customerid", "storeid", "tdate")).alias("__first")

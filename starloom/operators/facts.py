@@ -9,7 +9,9 @@ dropped (and counted by the foreign-key check).
 Plan shape: the line and header extracts are both hash-partitioned on tid, so
 the line-to-header join needs no further exchange. Receipts can look up their
 store, customer and calendar day before they meet their lines (`with_members`),
-so a large customer table is joined with receipts, not with every line. Dimension sides carry no
+so a large customer table is joined with receipts, not with every line. Products
+bring their keys along with their prices (`with_products`), and lines meet them
+while they still have three short columns. Dimension sides carry no
 hints: they are stored tables whose measured size decides the join, broadcast
 under `spark.sql.autoBroadcastJoinThreshold` (also re-decided at run time by
 adaptive execution) and a sort-merge join with skew splitting beyond it.
@@ -21,22 +23,35 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import params
 from starloom.functions.scalar import date_lit, member_type, money
-from starloom.operators.extract import first_delivery, rented_groups, sold_groups
+from starloom.operators.extract import delivered, first_delivery, rented_groups, sold_groups
+from starloom.session import materialize
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS
 
 
 HEADER_COLUMNS = ("tid", "customerid", "storeid", "tdate", "entered_at")
+PRICE_COLUMNS = ("productid", "productprice", "productpricedaily", "productpriceweekly")
 
+# Adds columns to rows of a member type, or drops some of the rows.
+Lookup = Callable[[DataFrame, str], DataFrame]
 
-def _added(hdr: DataFrame) -> list[str]:
-    """What a header has besides its own columns; its lines take it over."""
-    return [c for c in hdr.columns if c not in HEADER_COLUMNS]
+
+def _added(*tables: DataFrame) -> list[str]:
+    """What headers and priced products have besides their own columns; their lines take it over."""
+    return [c for table in tables for c in table.columns if c not in (*HEADER_COLUMNS, *PRICE_COLUMNS)]
+
+
+def _open_groups(groups: DataFrame, revenue_type: Column, kind: str, only: Lookup | None) -> DataFrame:
+    """The line groups that `only` keeps; it sees them under the names of revenue lines."""
+    if only is None:
+        return groups
+    named = groups.withColumnRenamed("productid", "product_id").withColumn("revenue_type", revenue_type)
+    return only(named, kind).withColumnRenamed("product_id", "productid").drop("revenue_type")
 
 
 def _header_cols(hdr: DataFrame) -> DataFrame:
@@ -44,45 +59,55 @@ def _header_cols(hdr: DataFrame) -> DataFrame:
                       F.col("storeid").alias("store_id"), "tdate", *_added(hdr))
 
 
-def sales_lines(src: Sources, headers: DataFrame | None = None) -> DataFrame:
+def sales_lines(src: Sources, headers: DataFrame | None = None, products: Lookup | None = None,
+                only: Lookup | None = None) -> DataFrame:
     """Units and revenue of every sold (tid, product) with a header and a priced product."""
     hdr = first_delivery(src["salestransaction"]) if headers is None else headers
     prices = src["product"].select(F.col("productid"), F.col("productprice")) \
         .where(F.col("productprice").isNotNull())
-    lines = sold_groups(src["soldvia"]).join(_header_cols(hdr), "tid").join(prices, "productid")
+    if products is not None:
+        prices = products(prices, params.TYPE_SALES)
+    groups = _open_groups(sold_groups(src["soldvia"]), F.lit(params.SALES), params.TYPE_SALES, only)
+    lines = groups.join(prices, "productid").join(_header_cols(hdr), "tid")
     return lines.select(
         "tid", F.col("productid").alias("product_id"), F.lit(params.SALES).alias("revenue_type"),
         "customer_id", "store_id", "tdate",
         F.col("units").cast("int").alias("units_sold"),
-        money(F.col("units") * F.col("productprice")).alias("revenue"), *_added(hdr),
+        money(F.col("units") * F.col("productprice")).alias("revenue"), *_added(hdr, prices),
     )
 
 
 def rental_groups_priced(src: Sources,
                          codes: tuple[str, ...] = (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY),
-                         headers: DataFrame | None = None) -> DataFrame:
+                         headers: DataFrame | None = None, products: Lookup | None = None,
+                         only: Lookup | None = None) -> DataFrame:
     """Rented (tid, product, code) groups with header, summed duration and revenue:
     duration times the daily rate for 'D', the weekly rate for 'W'. Groups
     without a header, a rental product or a rate are dropped."""
     hdr = first_delivery(src["rentaltransaction"]) if headers is None else headers
     rates = src["rentalproducts"].select("productid", "productpricedaily", "productpriceweekly")
-    lines = rented_groups(src["rentvia"], codes).join(_header_cols(hdr), "tid").join(rates, "productid")
+    if products is not None:
+        rates = products(rates, params.TYPE_RENTAL)
     daily = F.col("rentaltype") == F.lit(params.RENTAL_CODE_DAILY)
+    revenue_type = F.when(daily, F.lit(params.RENTAL_DAILY)).otherwise(F.lit(params.RENTAL_WEEKLY))
+    groups = _open_groups(rented_groups(src["rentvia"], codes), revenue_type, params.TYPE_RENTAL, only)
+    lines = groups.join(rates, "productid").join(_header_cols(hdr), "tid")
     rate = F.when(daily, F.col("productpricedaily")).otherwise(F.col("productpriceweekly"))
     return lines.where(rate.isNotNull()).select(
         "tid", F.col("productid").alias("product_id"), "rentaltype", "duration",
-        F.when(daily, F.lit(params.RENTAL_DAILY)).otherwise(F.lit(params.RENTAL_WEEKLY)).alias("revenue_type"),
+        revenue_type.alias("revenue_type"),
         "customer_id", "store_id", "tdate",
-        money(F.col("duration") * rate).alias("revenue"), *_added(hdr),
+        money(F.col("duration") * rate).alias("revenue"), *_added(hdr, rates),
     )
 
 
 def rental_lines(src: Sources, codes: tuple[str, ...] = (params.RENTAL_CODE_DAILY, params.RENTAL_CODE_WEEKLY),
-                 headers: DataFrame | None = None, rental_units: int = 0) -> DataFrame:
+                 headers: DataFrame | None = None, rental_units: int = 0, products: Lookup | None = None,
+                 only: Lookup | None = None) -> DataFrame:
     """Revenue lines of rentals for the exact rental `codes`; rentals count
     `rental_units` units."""
-    groups = rental_groups_priced(src, codes, headers)
-    added = [] if headers is None else _added(headers)
+    groups = rental_groups_priced(src, codes, headers, products, only).drop("rentaltype", "duration")
+    added = [c for c in groups.columns if c not in REVENUE_LINE_COLUMNS]
     return groups.withColumn("units_sold", F.lit(rental_units).cast("int")).select(*REVENUE_LINE_COLUMNS, *added)
 
 
@@ -95,16 +120,31 @@ def weekly_rental_lines(src: Sources, headers: DataFrame | None = None) -> DataF
 
 
 def revenue_lines(src: Sources, visible_before: _dt.datetime | None = None, rental_units: int = 0,
-                  receipts: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+                  receipts: Lookup | None = None, products: Lookup | None = None,
+                  only: Lookup | None = None) -> DataFrame:
     """All revenue lines of sales, daily and weekly rentals; other rental codes
     give no line. With `visible_before`, only headers first delivered before
     that moment are used, as a run at that time sees them. `receipts` may drop
-    headers of a member type or add columns to them, which their lines take over."""
+    headers of a member type or add columns to them, which their lines take over;
+    `products` may do so with priced products. `only` may drop lines by their key
+    before they meet either."""
     sales_hdr = first_delivery(src["salestransaction"], visible_before)
     rental_hdr = first_delivery(src["rentaltransaction"], visible_before)
     if receipts is not None:
         sales_hdr, rental_hdr = receipts(sales_hdr, params.TYPE_SALES), receipts(rental_hdr, params.TYPE_RENTAL)
-    return sales_lines(src, sales_hdr).unionByName(rental_lines(src, headers=rental_hdr, rental_units=rental_units))
+    rented = rental_lines(src, headers=rental_hdr, rental_units=rental_units, products=products, only=only)
+    return sales_lines(src, sales_hdr, products, only).unionByName(rented)
+
+
+def countable_lines(src: Sources, visible_before: _dt.datetime | None = None) -> DataFrame:
+    """As many rows of each revenue type as `revenue_lines` has, from no more of the receipts than their ids."""
+    def ids(table: str) -> DataFrame:
+        headers = src[table]
+        unread = {f.name: F.lit(None).cast(f.dataType) for f in headers.schema if f.name != "tid"}
+        return delivered(headers, visible_before).select("tid").distinct().withColumns(unread)
+
+    lines = sales_lines(src, ids("salestransaction")).unionByName(rental_lines(src, headers=ids("rentaltransaction")))
+    return lines.select("revenue_type")
 
 
 @dataclass(frozen=True)
@@ -143,12 +183,30 @@ def resolve_keys(lines: DataFrame, dims: Dims, carry: tuple[str, ...] = CARRY_DE
     category_name, customer_zip, store_zip, region_id), so aggregates need no
     second join to the dimensions. Columns that the lines have besides their own stay.
     """
-    prod = _current(dims.product).select(
+    fact = resolve_keys_without_product(lines, dims, carry)
+    if "product_key" not in lines.columns:
+        fact = fact.join(_product_members(dims, carry), ["product_id", "__ptype"])
+    return fact.select(*REVENUE_LINE_COLUMNS, *MEMBER_KEYS, *carry, *_kept(lines, carry))
+
+
+def _product_members(dims: Dims, carry: tuple[str, ...]) -> DataFrame:
+    return _current(dims.product).select(
         "product_id", F.col("product_type").alias("__ptype"), "product_key",
         *[c for c in carry if c in PRODUCT_ATTRS],
         *([F.col("valid_from").alias("product_version_from")] if "product_version_from" in carry else []))
-    fact = resolve_keys_without_product(lines, dims, carry).join(prod, ["product_id", "__ptype"])
-    return fact.select(*REVENUE_LINE_COLUMNS, *MEMBER_KEYS, *carry, *_kept(lines, carry))
+
+
+def with_products(dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> Lookup:
+    """For `revenue_lines(products=...)`: priced products with the key of their current
+    member and its attributes in `carry`; a product without one is dropped. They are stored, so that
+    their true size decides how lines are joined with them."""
+    members = _product_members(dims, carry).withColumnRenamed("product_id", "productid")
+
+    def look_up(products: DataFrame, kind: str) -> DataFrame:
+        own = members.where(F.col("__ptype") == F.lit(kind)).drop("__ptype")
+        return materialize(products.join(own, "productid"), "priced-products")
+
+    return look_up
 
 
 def product_versions(history: DataFrame, product_dim: DataFrame) -> DataFrame:
@@ -203,7 +261,7 @@ def resolve_keys_without_product(lines: DataFrame, dims: Dims, carry: tuple[str,
     return typed if "customer_key" in lines.columns else _with_member_keys(typed, dims, carry, "store_id", "customer_id")
 
 
-def with_members(dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> Callable[[DataFrame, str], DataFrame]:
+def with_members(dims: Dims, carry: tuple[str, ...] = CARRY_DEFAULT) -> Lookup:
     """For `revenue_lines(receipts=...)`: headers with calendar, store and customer
     keys and the attributes in `carry`; a header without any of them is dropped."""
     return lambda headers, kind: _with_member_keys(headers, dims, carry, "storeid", "customerid")

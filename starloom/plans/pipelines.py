@@ -35,7 +35,7 @@ from starloom.operators import audit, checks, dimensions as dim, facts, history
 from starloom.operators import snapshots as snap
 from starloom.operators.changes import upsert
 from starloom.operators.extract import first_delivery, new_receipts
-from starloom.session import materialize
+from starloom.session import materialize, session_settings
 from starloom.sources.layers import STAGING, WAREHOUSE, Warehouse
 from starloom.sources.reader import Sources
 from starloom.sources.schemas import REVENUE_LINE_COLUMNS, REVENUE_LINE_KEY
@@ -43,6 +43,8 @@ from starloom.sources.schemas import REVENUE_LINE_COLUMNS, REVENUE_LINE_KEY
 FACT = "fact_revenue"
 SNAPSHOT = "snapshot_daily_store"
 BATCH = "load_batch"
+# Stored facts that a task reads at most when it sorts them by month.
+SORTED_BYTES = "64m"
 INITIAL_BATCH = "initial"
 KEY_COLUMNS = ("calendar_key", "store_key", "customer_key", "product_key")
 FACT_COLUMNS = (*REVENUE_LINE_COLUMNS, *KEY_COLUMNS, "product_version_from", "load_day")
@@ -143,12 +145,13 @@ def write_staged_batch(layers: Layers, rows: DataFrame) -> None:
 
 
 def write_warehouse_batch(layers: Layers, rows: DataFrame) -> None:
-    """Write fact batches into (month, batch) partitions. Rows are range-
-    partitioned on (day, receipt) first, so each task writes few
-    partitions and a large month or day is still split across several tasks."""
-    out = rows.select(*FACT_COLUMNS, BATCH).repartitionByRange("tdate", "tid").withColumn("month_year", month_label("tdate"))
-    (out.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
-     .partitionBy(BATCH, "month_year").parquet(layers.wh.path(WAREHOUSE, FACT)))
+    """Write fact batches into (month, batch) partitions. Rows stay in the tasks that
+    read them, so that a large batch is not shuffled; a task sorts its own rows by month,
+    and reads few enough to do so in memory."""
+    out = rows.select(*FACT_COLUMNS, BATCH).withColumn("month_year", month_label("tdate"))
+    with session_settings(layers.spark, {"spark.sql.files.maxPartitionBytes": SORTED_BYTES}):
+        (out.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
+         .partitionBy(BATCH, "month_year").parquet(layers.wh.path(WAREHOUSE, FACT)))
 
 
 def initial_load(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(params.FIRST_LOAD_DATE),
@@ -169,10 +172,11 @@ def initial_load(src: Sources, wh: Warehouse, as_of: _dt.datetime = day_start(pa
     """
     layers = Layers(src, wh)
     stage_and_publish_dimensions(layers, dimensions or build_dimensions(src), as_of)
-    lines = select_kinds(facts.revenue_lines(src, visible_before), kinds)
-    dims = layers.dims()
-    keyed = select_kinds(facts.revenue_lines(src, visible_before, receipts=facts.with_members(dims)), kinds)
-    fact = facts.resolve_keys(keyed, dims, carry=("product_version_from",)) \
+    lines = select_kinds(facts.countable_lines(src, visible_before), kinds)
+    dims, carry = layers.dims(), ("product_version_from",)
+    keyed = select_kinds(facts.revenue_lines(src, visible_before, receipts=facts.with_members(dims),
+                                             products=facts.with_products(dims, carry)), kinds)
+    fact = facts.resolve_keys(keyed, dims, carry) \
         .withColumn("load_day", F.lit(None).cast("date"))
     stamp = loaded_at or (min(as_of, visible_before or as_of) - _dt.timedelta(days=params.LOAD_BACKDATE_DAYS))
     write_staged_batch(layers, with_fact_layout(audit.stage(fact.select(*FACT_COLUMNS), stamp, loaded=True),

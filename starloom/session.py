@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,16 @@ def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.mode("errorifexists").options(**{"compression": "zstd", **options}).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """The session with `settings` for a while; those that it has already are kept."""
+    ours = {key: value for key, value in settings.items() if key not in spark.conf.getAll}
+    try:
+        for key, value in ours.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
