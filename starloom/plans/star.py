@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import params
 from starloom.operators import dimensions as dim
-from starloom.operators.facts import Dims, resolve_keys, revenue_lines, with_members
+from starloom.operators.facts import Dims, resolve_keys, revenue_lines, with_members, with_products
 from starloom.operators.history import product_history
 from starloom.session import materialize
 from starloom.sources.reader import Sources
@@ -59,7 +59,8 @@ class Star:
         return revenue_lines(self.src)
 
     def fact(self, carry: tuple[str, ...] = ()) -> DataFrame:
-        return resolve_keys(self.member_lines(carry), self.dims, carry)
+        lines = revenue_lines(self.src, receipts=with_members(self.dims, carry), products=with_products(self.dims, carry))
+        return resolve_keys(lines, self.dims, carry)
 
     def member_lines(self, carry: tuple[str, ...] = ()) -> DataFrame:
         """Revenue lines of known stores, customers and days, with their keys."""

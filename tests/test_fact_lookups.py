@@ -57,6 +57,18 @@ def keys(lines):
     return sorted(tuple(r) for r in lines.select("tid", "product_id", "revenue_type").collect())
 
 
+def test_wide_lines_are_not_dealt_by_product(spark, src):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = Star(spark, sources=src).fact(("category_id",))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(product_id" not in plan
+        rows = sorted((r.tid, r.product_id, r.revenue_type, r.category_id, r.revenue) for r in fact.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r[1], r[3], r[4]) for r in rows) == [("P1", "C", Decimal("4.00")), ("P1", "C", Decimal("6.00")), ("P3", "C", Decimal("5.00"))]
+
+
 def test_lines_are_counted_without_reading_their_receipts(src):
     lines = facts.revenue_lines(src)
     counted = facts.countable_lines(src)
