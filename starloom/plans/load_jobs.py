@@ -60,8 +60,9 @@ def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental facts ----------------------------------------------------------------
 
-def _visible_lines(src: Sources, run_day: _dt.date = RUN_DAY) -> DataFrame:
-    return facts.revenue_lines(src, pl.day_start(run_day + _dt.timedelta(days=1)))
+def _visible_lines(src: Sources, run_day: _dt.date = RUN_DAY,
+                   only: facts.Lookup | None = None) -> DataFrame:
+    return facts.revenue_lines(src, pl.day_start(run_day + _dt.timedelta(days=1)), only=only)
 
 
 def extract_since_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +74,8 @@ def extract_missing_facts(spark: SparkSession, root: str) -> DataFrame:
     """Visible lines of 2016-07-01 that are not in the staged fact. Older lines that
     still wait for a member are among them, because they were never staged."""
     src, wh = _prior_state(spark, root)
-    return pl.missing_lines(_visible_lines(src), pl.Layers(src, wh).staged_fact())
+    staged = pl.Layers(src, wh).staged_fact()
+    return _visible_lines(src, only=lambda lines, kind: pl.missing_lines(lines, pl.select_kinds(staged, [kind])))
 
 
 def stage_new_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_lines_are_counted_without_reading_their_receipts(src):
     assert "min(struct" not in counted._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_known_lines_are_dropped_before_they_meet_receipts(src):
+    lines = facts.revenue_lines(src)
+    staged = lines.where(F.col("product_id") == "P1")
+    missing = facts.revenue_lines(src, only=lambda groups, kind: pl.missing_lines(groups, pl.select_kinds(staged, [kind])))
+    assert keys(missing) == keys(pl.missing_lines(lines, staged)) == [("T1", "P3", "Sales"), ("T2", "P3", "Sales")]
+
+
 def test_facts_are_written_by_the_tasks_that_read_them(spark, src, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     pl.initial_load(src, wh)
