@@ -9,7 +9,7 @@ from starloom.operators import checks
 from starloom.operators import snapshots as snap
 from starloom.operators.extract import first_delivery
 from starloom.plans.star import Star
-from starloom.session import fresh_path
+from starloom.session import fresh_path, materialize
 from starloom.sources.reader import Sources, read_source
 from starloom.sources.schemas import COLUMN_RULES, SOURCE_KEYS, SOURCE_RELATIONS, SOURCE_SCHEMAS
 
@@ -32,8 +32,9 @@ def check_column_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_balance_check(spark: SparkSession, root: str) -> DataFrame:
-    star = Star(spark, root)
-    fact = star.fact(("category_id",))
+    fact = Star(spark, root).fact(("category_id",))
+    # Three tables are made from it; it is stored so that the sources are joined once.
+    fact = materialize(fact.select("tid", "tdate", "customer_id", "store_id", "category_id", "units_sold", "revenue"), "balance-fact")
     return checks.revenue_totals([
         ("core_fact", fact, "revenue"),
         ("category_aggregate_fact", snap.category_fact(fact), "revenue"),

@@ -96,3 +96,9 @@ def test_facts_are_written_by_the_tasks_that_read_them(spark, src, tmp_path):
     stages = [s for job in jobs for s in spark.sparkContext.statusTracker().getJobInfo(job).stageIds]
     assert len(stages) <= 2  # the footer of the staged files, and the write
     assert layers.warehouse_fact().count() == 3
+
+
+def test_balance_check_joins_the_sources_once(spark, shop):
+    totals = check_jobs.revenue_balance_check(spark, shop)
+    assert "Join" not in totals._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.total_revenue, r.num_rows) for r in totals.collect()) == [(Decimal("15.00"), 1), (Decimal("15.00"), 1), (Decimal("15.00"), 3)]
